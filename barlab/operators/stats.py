@@ -17,6 +17,12 @@ from pyspark.sql import functions as F
 from barlab.functions.columns import col
 
 
+def attach_row(df: DataFrame, one: DataFrame) -> DataFrame:
+    """Append the columns of a one-row aggregate to every row of ``df``
+    (an equi-join on a constant key against the broadcast single row)."""
+    return df.withColumn("_one", F.lit(1)).join(F.broadcast(one.withColumn("_one", F.lit(1))), "_one").drop("_one")
+
+
 def weighted_corr(df: DataFrame, a: str, b: str, w: str, by=(), n_name: str = "n", out: str = "wcorr") -> DataFrame:
     """Weighted Pearson correlation of ``a`` and ``b`` per group.
 
@@ -35,7 +41,7 @@ def weighted_corr(df: DataFrame, a: str, b: str, w: str, by=(), n_name: str = "n
         F.try_divide(F.sum(F.col("_w") * F.col("_a")), F.sum("_w")).alias("_ma"),
         F.try_divide(F.sum(F.col("_w") * F.col("_b")), F.sum("_w")).alias("_mb"),
     )
-    joined = rows.join(means, by, "inner") if by else rows.crossJoin(F.broadcast(means))
+    joined = rows.join(means, by, "inner") if by else attach_row(rows, means)
     da = F.col("_a") - F.col("_ma")
     db = F.col("_b") - F.col("_mb")
     moments = joined.groupBy(*by).agg(
