@@ -30,21 +30,18 @@ Definitions (index k counts an asset's rows from 0 in time order):
 from __future__ import annotations
 
 import math
-import sys
 from dataclasses import dataclass, field
 from typing import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from barlab.functions.shipping import ship_with_tasks
 from barlab.operators.series import PART
 
-# Kernels run on executors; ship this module's code with them so executors
-# need only NumPy and pandas, not an installed copy of the library.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 DECAY_LOG = 40.0
 

@@ -79,3 +79,11 @@ def dataset_tag(path: str) -> str:
 def storage_root(spark: SparkSession, source_dir: str) -> str:
     """Folder for tables barlab stores for one input folder."""
     return f"{_warehouse(spark).rstrip('/')}/barlab/{dataset_tag(source_dir)}"
+
+
+def materialize(df):
+    """Cut a long lineage: write ``df`` once to the shared checkpoint folder
+    (``DataFrame.checkpoint``) so later passes read it back instead of
+    recomputing its plan.  Survives executor loss, unlike a local cache."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
