@@ -16,6 +16,7 @@ from barlab.operators import stats
 from barlab.operators.quantiles import exact_quantiles
 from barlab.operators.series import DEFAULT_LAYOUT, SeriesLayout
 from barlab.plans import features as FS
+from barlab.plans.sql_common import DISTINCT_BARS_CTE, finite_select
 from barlab.sources.schemas import BAR_DOUBLE_COLUMNS
 from barlab.sources.tables import distinct_bars, read_assets, read_bars
 
@@ -235,3 +236,87 @@ def narrowed_schema(df: DataFrame, choices: DataFrame) -> DataFrame:
 
 def feature_columns_for_audit():
     return list(FS.ALL_FEATURES)
+
+
+GAP_COUNTS_SQL = f"""
+WITH {DISTINCT_BARS_CTE},
+g AS (SELECT asset_id, ts - lag(ts) OVER (PARTITION BY asset_id ORDER BY ts) AS gap_seconds FROM bars),
+c AS (SELECT asset_id, gap_seconds, count(*) AS n FROM g WHERE gap_seconds IS NOT NULL GROUP BY 1, 2)
+SELECT asset_id, CAST(rank AS INTEGER) AS rank, gap_seconds, n FROM (
+  SELECT *, row_number() OVER (PARTITION BY asset_id ORDER BY n DESC, gap_seconds) AS rank FROM c)
+WHERE rank <= 5
+"""
+
+GAP_HISTOGRAM_SQL = f"""
+WITH {DISTINCT_BARS_CTE},
+g AS (SELECT ts - lag(ts) OVER (PARTITION BY asset_id ORDER BY ts) AS gap_seconds FROM bars)
+SELECT gap_seconds, count(*) AS n FROM g WHERE gap_seconds < 360 GROUP BY 1
+"""
+
+MISSING_TARGET_TIMELINE_SQL = f"""
+WITH {DISTINCT_BARS_CTE}
+SELECT asset_id, CAST(make_timestamp(ts * 1000000) AS DATE) AS day, count(*) AS n_rows,
+       count(*) FILTER (WHERE target IS NULL) AS n_target_null
+FROM bars GROUP BY 1, 2
+"""
+
+OPEN_GAP_BARS_SQL = f"""
+WITH {DISTINCT_BARS_CTE},
+p AS (SELECT asset_id, open, lag(close) OVER (PARTITION BY asset_id ORDER BY ts) AS prev_close FROM bars)
+SELECT asset_id, count(*) AS n_bars, count(prev_close) AS n_with_prev,
+       count(*) FILTER (WHERE open = prev_close) AS n_open_eq_prev,
+       CAST(count(*) FILTER (WHERE open = prev_close) AS DOUBLE) / nullif(count(prev_close), 0) AS share
+FROM p GROUP BY 1
+"""
+
+SCALED_VOLATILITY_SQL = f"""
+WITH {DISTINCT_BARS_CTE},
+r AS (SELECT asset_id, CASE WHEN close > 0 THEN ln(close) END
+        - lag(CASE WHEN close > 0 THEN ln(close) END) OVER (PARTITION BY asset_id ORDER BY ts) AS r FROM bars)
+SELECT asset_id, count(r) AS n_returns, sqrt(240) * stddev_samp(r) AS scaled_volatility FROM r GROUP BY 1
+"""
+
+ASSET_COVERAGE_SQL = f"""
+WITH {DISTINCT_BARS_CTE},
+per AS (SELECT asset_id, count(*) AS n, min(ts) AS lo, max(ts) AS hi FROM bars GROUP BY 1)
+SELECT a.asset_id, a.asset_name, coalesce(per.n, 0) AS n_rows, per.lo AS first_ts, per.hi AS last_ts,
+       make_timestamp(per.lo * 1000000) AS first_time, make_timestamp(per.hi * 1000000) AS last_time
+FROM asset_details a LEFT JOIN per USING (asset_id)
+UNION ALL
+SELECT NULL, NULL, count(*), min(ts), max(ts), make_timestamp(min(ts) * 1000000), make_timestamp(max(ts) * 1000000) FROM bars
+"""
+
+MISSING_PROFILE_SQL = """
+WITH t AS (SELECT * FROM train_bars),
+m AS (
+  SELECT count(*) AS rows_,
+    count(*) FILTER (WHERE ts IS NULL) AS m_ts, count(*) FILTER (WHERE asset_id IS NULL) AS m_asset_id,
+    count(*) FILTER (WHERE trade_count IS NULL OR isnan(trade_count)) AS m_trade_count,
+    count(*) FILTER (WHERE open IS NULL OR isnan(open)) AS m_open,
+    count(*) FILTER (WHERE high IS NULL OR isnan(high)) AS m_high,
+    count(*) FILTER (WHERE low IS NULL OR isnan(low)) AS m_low,
+    count(*) FILTER (WHERE close IS NULL OR isnan(close)) AS m_close,
+    count(*) FILTER (WHERE volume IS NULL OR isnan(volume)) AS m_volume,
+    count(*) FILTER (WHERE vwap IS NULL OR isnan(vwap)) AS m_vwap,
+    count(*) FILTER (WHERE target IS NULL OR isnan(target)) AS m_target,
+    count(*) FILTER (WHERE ts IS NOT NULL AND asset_id IS NOT NULL
+      AND NOT (trade_count IS NULL OR isnan(trade_count)) AND NOT (open IS NULL OR isnan(open))
+      AND NOT (high IS NULL OR isnan(high)) AND NOT (low IS NULL OR isnan(low))
+      AND NOT (close IS NULL OR isnan(close)) AND NOT (volume IS NULL OR isnan(volume))
+      AND NOT (vwap IS NULL OR isnan(vwap)) AND NOT (target IS NULL OR isnan(target))) AS complete
+  FROM t),
+u AS (UNPIVOT m ON m_ts, m_asset_id, m_trade_count, m_open, m_high, m_low, m_close, m_volume, m_vwap, m_target
+      INTO NAME col VALUE n_missing)
+SELECT substr(col, 3) AS column_name, n_missing, CAST(n_missing AS DOUBLE) / rows_ AS share,
+       n_missing = rows_ AND rows_ > 0 AS all_missing, complete AS complete_rows
+FROM u
+"""
+
+DESCRIBE_BARS_SQL = f"""
+WITH {DISTINCT_BARS_CTE},
+u AS (UNPIVOT bars ON trade_count, open, high, low, close, volume, vwap, target INTO NAME column_name VALUE v)
+SELECT c.column_name, count(u.v) AS n, avg(u.v) AS mean, stddev_samp(u.v) AS std, min(u.v) AS min,
+       quantile_cont(u.v, 0.25) AS p25, quantile_cont(u.v, 0.5) AS p50, quantile_cont(u.v, 0.75) AS p75, max(u.v) AS max
+FROM (VALUES ('trade_count'), ('open'), ('high'), ('low'), ('close'), ('volume'), ('vwap'), ('target')) c(column_name)
+LEFT JOIN u USING (column_name) GROUP BY c.column_name
+"""

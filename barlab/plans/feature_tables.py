@@ -14,6 +14,7 @@ from barlab.operators import series as S
 from barlab.operators.gaps import fill_gaps as fill_gaps_op
 from barlab.operators.series import DEFAULT_LAYOUT, SeriesLayout
 from barlab.plans import features as FS
+from barlab.plans.sql_common import DISTINCT_BARS_CTE, finite_select
 from barlab.sources.tables import attach_weights, distinct_bars, read_assets
 
 FILL_START = 1619827200  # 2021-05-01 00:00 UTC
@@ -156,3 +157,64 @@ def residual_target(
         "beta",
         (F.col("forward_return") - F.col("beta") * F.col("market_forward_return")).alias("residual"),
     )
+
+
+BASE_FEATURES_SQL = f"""
+WITH {DISTINCT_BARS_CTE}
+SELECT b.asset_id, b.ts, trade_count, open, high, low, close, volume, vwap, target,
+       make_timestamp(b.ts * 1000000) AS datetime, a.weight
+FROM bars b LEFT JOIN asset_details a USING (asset_id)
+"""
+
+SHADOW_FEATURES_SQL = f"""
+WITH {DISTINCT_BARS_CTE}
+SELECT asset_id, ts, high - greatest(close, open) AS upper_shadow, least(close, open) - low AS lower_shadow FROM bars
+"""
+
+RATIO_FEATURES_SQL = f"""
+WITH {DISTINCT_BARS_CTE}
+SELECT asset_id, ts, high / nullif(low, 0) AS high_low_div, open / nullif(close, 0) AS open_close_div,
+       (open - close) / nullif(high - low, 0) AS hlco_ratio
+FROM bars
+"""
+
+_RANK = "CASE WHEN {x} IS NOT NULL THEN rank() OVER (PARTITION BY ts ORDER BY {x} ASC NULLS LAST) + (count(*) OVER (PARTITION BY ts, {x}) - 1) / 2.0 END"
+
+VOLATILITY_FEATURES_SQL = f"""
+WITH {DISTINCT_BARS_CTE},
+l AS (SELECT asset_id, ts, CASE WHEN close > 0 THEN ln(close) END AS lc FROM bars),
+r AS (SELECT asset_id, ts, lc - lag(lc) OVER (PARTITION BY asset_id ORDER BY ts) AS log_return_1 FROM l),
+v AS (SELECT asset_id, ts, log_return_1,
+  CASE WHEN count(log_return_1) OVER w5 = 5 THEN stddev_pop(log_return_1) OVER w5 END AS realized_volatility_5,
+  CASE WHEN count(log_return_1) OVER w15 = 15 THEN stddev_pop(log_return_1) OVER w15 END AS realized_volatility_15,
+  CASE WHEN count(log_return_1) OVER w60 = 60 THEN stddev_pop(log_return_1) OVER w60 END AS realized_volatility_60
+  FROM r WINDOW w5 AS (PARTITION BY asset_id ORDER BY ts ROWS BETWEEN 4 PRECEDING AND CURRENT ROW),
+               w15 AS (PARTITION BY asset_id ORDER BY ts ROWS BETWEEN 14 PRECEDING AND CURRENT ROW),
+               w60 AS (PARTITION BY asset_id ORDER BY ts ROWS BETWEEN 59 PRECEDING AND CURRENT ROW))
+SELECT asset_id, ts, log_return_1, realized_volatility_5, realized_volatility_15, realized_volatility_60,
+  {_RANK.format(x="realized_volatility_5")} AS rv_5_rank,
+  {_RANK.format(x="realized_volatility_15")} AS rv_15_rank,
+  {_RANK.format(x="realized_volatility_60")} AS rv_60_rank
+FROM v
+"""
+
+MARKET_FEATURES_SQL = f"""
+WITH {DISTINCT_BARS_CTE},
+l AS (SELECT b.asset_id, b.ts, a.weight, CASE WHEN close > 0 THEN ln(close) END AS lc
+      FROM bars b LEFT JOIN asset_details a USING (asset_id)),
+r AS (SELECT asset_id, ts, weight,
+        lc - lag(lc, 5) OVER w AS log_return_5, lc - lag(lc, 15) OVER w AS log_return_15,
+        lc - lag(lc, 60) OVER w AS log_return_60
+      FROM l WINDOW w AS (PARTITION BY asset_id ORDER BY ts)),
+m AS (SELECT *, weight * log_return_15 AS w_log_return_15,
+        coalesce(sum(weight * log_return_15) OVER (PARTITION BY ts), 0) / nullif(sum(weight) OVER (PARTITION BY ts), 0)
+          AS market_return_causal
+      FROM r),
+t AS (SELECT *, log_return_15 * market_return_causal AS raw_market_return_causal,
+        market_return_causal * market_return_causal AS market_return_causal_square FROM m)
+SELECT asset_id, ts, log_return_5, log_return_15, log_return_60, w_log_return_15, market_return_causal,
+  raw_market_return_causal, market_return_causal_square,
+  sum(coalesce(raw_market_return_causal, 0)) OVER b / nullif(sum(coalesce(market_return_causal_square, 0)) OVER b, 0) AS beta_causal,
+  {_RANK.format(x="log_return_15")} AS close_diff1_rank
+FROM t WINDOW b AS (PARTITION BY asset_id ORDER BY ts ROWS BETWEEN 59 PRECEDING AND CURRENT ROW)
+"""

@@ -176,6 +176,68 @@ def kernels_for(need):
     return list(specs.values())
 
 
+def asset_stage(frame: DataFrame, need, specs, layout: S.SeriesLayout, extra_asset=None, after: int = 0, keep_helpers: bool = False) -> DataFrame:
+    """Row-wise columns, per-asset windows and recursive kernels (one shuffle
+    by asset and chunk)."""
+    extra_asset = dict(extra_asset or {})
+    rows_cols = _row_columns(need)
+    if rows_cols:
+        frame = frame.withColumns(rows_cols)
+    probe = S._chunk_window(layout)
+    asset_steps = [s for s in _asset_columns(need, probe) if s] or list(extra_asset)
+    if not (specs or asset_steps):
+        return S.with_row_index(frame, layout) if keep_helpers else frame
+    before = max(61, R.context_rows(specs))
+    rows, w = S.chunk_rows(frame, before=before, after=after, layout=layout)
+    rows = R.apply_indicators(rows, specs)
+    for step in _asset_columns(need, w):
+        if step:
+            rows = rows.withColumns(step)
+    if extra_asset:
+        rows = rows.withColumns({k: f(w) for k, f in extra_asset.items()})
+    return S.finish(rows, keep_helpers=keep_helpers)
+
+
+def cross_stage(frame: DataFrame, need) -> DataFrame:
+    """Cross-asset ranks, the weighted market return and its terms (one
+    shuffle by timestamp)."""
+    step = {}
+    if "market_return_causal" in need:
+        step["market_return_causal"] = X.market_return("log_return_15")
+    for r, src in _RANKED.items():
+        if r in need:
+            step[r] = X.average_rank(src)
+    if not step:
+        return frame
+    frame = frame.withColumns(step)
+    terms = {}
+    if "w_log_return_15" in need:
+        terms["w_log_return_15"] = F.col("weight") * F.col("log_return_15")
+    if "raw_market_return_causal" in need:
+        terms["raw_market_return_causal"] = F.col("log_return_15") * F.col("market_return_causal")
+    if "market_return_causal_square" in need:
+        terms["market_return_causal_square"] = F.col("market_return_causal") * F.col("market_return_causal")
+    return frame.withColumns(terms) if terms else frame
+
+
+def beta_stage(frame: DataFrame, layout: S.SeriesLayout) -> DataFrame:
+    """Rolling 60-row market beta per asset (one shuffle by asset and
+    chunk; rows that carry chunk helpers are re-chunked without a layout
+    pass)."""
+    if S.IDX in frame.columns:
+        rows, w = S.rechunk_rows(frame, before=59, layout=layout)
+    else:
+        rows, w = S.chunk_rows(frame, before=59, layout=layout)
+    rows = rows.withColumn(
+        "beta_causal",
+        F.try_divide(
+            Wn.rolling_sum_zero("raw_market_return_causal", 60, w),
+            Wn.rolling_sum_zero("market_return_causal_square", 60, w),
+        ),
+    )
+    return S.finish(rows, keep_helpers=False)
+
+
 def build_features(
     bars: DataFrame,
     want,
@@ -194,62 +256,19 @@ def build_features(
     further per-asset columns, which may read up to ``after`` rows ahead.
     """
     want, need = _needs(want)
-    extra_asset = dict(extra_asset or {})
     specs = kernels_for(need) + list(extra_specs)
-    probe = S._chunk_window(layout)
-    asset_steps = [s for s in _asset_columns(need, probe) if s] or list(extra_asset)
-    cross = [c for c in _RANKED if c in need] + [c for c in ("market_return_causal",) if c in need]
     need_beta = "beta_causal" in need
-
-    frame = bars
-    rows_cols = _row_columns(need)
-    if rows_cols:
-        frame = frame.withColumns(rows_cols)
-
-    if specs or asset_steps:
-        before = max(61, R.context_rows(specs))
-        rows, w = S.chunk_rows(frame, before=before, after=after, layout=layout)
-        rows = R.apply_indicators(rows, specs)
-        for step in _asset_columns(need, w):
-            if step:
-                rows = rows.withColumns(step)
-        if extra_asset:
-            rows = rows.withColumns({k: f(w) for k, f in extra_asset.items()})
-        frame = S.finish(rows, keep_helpers=need_beta)
-    elif need_beta:
-        frame = S.with_row_index(frame, layout)
-
-    if cross:
-        step = {}
-        if "market_return_causal" in need:
-            step["market_return_causal"] = X.market_return("log_return_15")
-        for r, src in _RANKED.items():
-            if r in need:
-                step[r] = X.average_rank(src)
-        frame = frame.withColumns(step)
-        terms = {}
-        if "w_log_return_15" in need:
-            terms["w_log_return_15"] = F.col("weight") * F.col("log_return_15")
-        if "raw_market_return_causal" in need:
-            terms["raw_market_return_causal"] = F.col("log_return_15") * F.col("market_return_causal")
-        if "market_return_causal_square" in need:
-            terms["market_return_causal_square"] = F.col("market_return_causal") * F.col("market_return_causal")
-        if terms:
-            frame = frame.withColumns(terms)
-
+    frame = asset_stage(bars, need, specs, layout, extra_asset, after, keep_helpers=need_beta)
+    frame = cross_stage(frame, need)
     if need_beta:
-        rows, w = S.rechunk_rows(frame, before=59, layout=layout)
-        rows = rows.withColumn(
-            "beta_causal",
-            F.try_divide(
-                Wn.rolling_sum_zero("raw_market_return_causal", 60, w),
-                Wn.rolling_sum_zero("market_return_causal_square", 60, w),
-            ),
-        )
-        frame = S.finish(rows, keep_helpers=False)
-
+        frame = beta_stage(frame, layout)
     return S.drop_helpers(frame).select("asset_id", "ts", *keep, *want)
 
 
+def needs(want):
+    """The full set of columns that computing ``want`` involves."""
+    return _needs(want)[1]
+
+
 def feature_set(bars: DataFrame, name: str, layout: S.SeriesLayout = S.DEFAULT_LAYOUT) -> DataFrame:
     return build_features(bars, FEATURE_SETS[name], layout)

@@ -15,6 +15,7 @@ from barlab.operators import recursive as R
 from barlab.operators import windows as Wn
 from barlab.operators.series import DEFAULT_LAYOUT, SeriesLayout
 from barlab.plans.features import WINDOWS, build_features
+from barlab.plans.sql_common import DISTINCT_BARS_CTE
 from barlab.sources.tables import distinct_bars
 
 
@@ -113,14 +114,7 @@ def mean_median_price(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-_BARS_SQL = """
-WITH bars AS (
-  SELECT DISTINCT asset_id, ts,
-    CASE WHEN isfinite(open) THEN open END AS open, CASE WHEN isfinite(high) THEN high END AS high,
-    CASE WHEN isfinite(low) THEN low END AS low, CASE WHEN isfinite(close) THEN close END AS close,
-    CASE WHEN isfinite(volume) THEN volume END AS volume
-  FROM train_bars)
-"""
+_BARS_SQL = f"WITH {DISTINCT_BARS_CTE}"
 
 ROLLING_MEAN_SQL = _BARS_SQL + """
 SELECT asset_id, ts,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barlab.functions.columns import utc_day
 from barlab.operators import splits as SP
+from barlab.plans.sql_common import DISTINCT_BARS_CTE, finite_select
 from barlab.sources.tables import distinct_bars
 
 HOLDOUT_TS = 1623542400  # 2021-06-13 00:00 UTC
@@ -82,3 +83,18 @@ def fold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
     )
+
+
+DATE_HOLDOUT_SQL = f"""
+WITH {DISTINCT_BARS_CTE}
+SELECT asset_id, ts, CASE WHEN ts < 1623542400 THEN 'train' ELSE 'test' END AS role FROM bars
+"""
+
+PURGED_HOLDOUT_SQL = f"""
+WITH {DISTINCT_BARS_CTE},
+r AS (SELECT asset_id, ts, row_number() OVER (ORDER BY ts, asset_id) - 1 AS pos, count(*) OVER () AS n
+      FROM bars WHERE target IS NOT NULL AND ts < 1623542400)
+SELECT asset_id, ts, CASE WHEN pos >= n - ceil(0.2 * n) THEN 'valid'
+                          WHEN pos >= n - ceil(0.2 * n) - 43201 THEN 'purged' ELSE 'fit' END AS role
+FROM r
+"""
