@@ -28,7 +28,7 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "barlab") -> SparkSession:
+def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "barlab", warehouse: str | None = None) -> SparkSession:
     """A local session for development and tests (UI off, UTC, AQE on)."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
@@ -39,6 +39,8 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "barla
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if warehouse:
+        builder = builder.config("spark.sql.warehouse.dir", warehouse)
     for key, value in UTC_SETTINGS.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
