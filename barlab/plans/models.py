@@ -10,6 +10,7 @@ weighted Pearson correlation with the asset weights.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Imputer, StringIndexer, VectorAssembler
@@ -35,6 +36,18 @@ RIDGE_ALPHA = 100.0
 PURGE_ROWS = 43_201
 SCORE_SCHEMA = "asset_id long, n long, wcorr double"
 SPLIT_SCHEMA = "split string, n_train long, n_test long, wcorr double"
+FIT_PARALLELISM = 8
+
+
+def fit_many(jobs, parallelism: int = FIT_PARALLELISM):
+    """Fit independent estimators concurrently: each fit is its own set of
+    distributed Spark jobs, submitted from a small thread pool (as MLlib's
+    tuning does with ``parallelism``).  ``jobs`` maps a key to a
+    (pipeline, training frame) pair."""
+    items = list(jobs.items())
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(items)))) as pool:
+        fitted = list(pool.map(lambda kv: (kv[0], kv[1][0].fit(kv[1][1])), items))
+    return dict(fitted)
 
 
 def _model_dir(spark, data_dir, name):
@@ -277,7 +290,7 @@ def train_gbt_holdout(spark: SparkSession, data_dir: str, layout: SeriesLayout =
     the purged validation tail, scored on the date holdout per asset and
     pooled.  Stores the model, its inputs and the holdout predictions."""
     inputs, roles, test = _holdout_gbt_parts(spark, data_dir, layout, max_rounds)
-    if roles.limit(1).count() == 0:
+    if roles.filter(~F.col("_is_valid")).limit(1).count() == 0:
         return spark.createDataFrame([], SCORE_SCHEMA)
     model = gbt_pipeline(inputs, max_rounds, validation=True).fit(roles)
     path = _model_dir(spark, data_dir, "gbt_holdout")
@@ -293,7 +306,7 @@ def learning_curve(spark: SparkSession, data_dir: str, layout: SeriesLayout = DE
     """Train and validation error and weighted correlation after each
     boosting round of the holdout model, with the best round flagged."""
     inputs, roles, _ = _holdout_gbt_parts(spark, data_dir, layout, max_rounds)
-    if roles.limit(1).count() == 0:
+    if roles.filter(~F.col("_is_valid")).limit(1).count() == 0:
         return spark.createDataFrame([], "round int, train_rmse double, valid_rmse double, train_wcorr double, valid_wcorr double, is_best boolean")
     model = gbt_pipeline(inputs, max_rounds, validation=True).fit(roles)
     gbt = model.stages[-1]
@@ -363,11 +376,8 @@ def _cv_gbt_models(spark, data_dir, layout, rounds=100):
     fold_ids = sorted(r["fold"] for r in tagged.select("fold").distinct().collect())
     if len(fold_ids) < N_SPLITS:
         return inputs, tagged, holdout, {}
-    models = {}
-    for k in fold_ids:
-        train = tagged.filter((F.col("fold") == k) & (F.col("role") == "train"))
-        models[k] = gbt_pipeline(inputs, rounds).fit(train)
-    return inputs, tagged, holdout, models
+    jobs = {k: (gbt_pipeline(inputs, rounds), tagged.filter((F.col("fold") == k) & (F.col("role") == "train"))) for k in fold_ids}
+    return inputs, tagged, holdout, fit_many(jobs)
 
 
 def cross_validate_gbt(spark: SparkSession, data_dir: str, layout: SeriesLayout = DEFAULT_LAYOUT, rounds: int = 100) -> DataFrame:
@@ -462,8 +472,9 @@ def tune_gbt(spark: SparkSession, data_dir: str, layout: SeriesLayout = DEFAULT_
         return spark.createDataFrame([], "trial int, max_depth int, step_size double, valid_rmse double, valid_wcorr double, is_best boolean")
     trials = []
     grid = [(d, s) for d in (2, 3) for s in (0.05, 0.1)]
+    fitted = fit_many({i: (gbt_pipeline(inputs, rounds, depth=d, step=st), fit) for i, (d, st) in enumerate(grid)})
     for i, (d, s) in enumerate(grid):
-        m = gbt_pipeline(inputs, rounds, depth=d, step=s).fit(fit)
+        m = fitted[i]
         p = m.transform(valid)
         rmse = p.agg(F.sqrt(F.avg((F.col("prediction") - F.col("target")) ** 2))).first()[0]
         wc = stats.weighted_corr_value(p, "prediction", "target", "weight").first()["wcorr"]
@@ -486,9 +497,11 @@ def train_gbt_per_asset(spark: SparkSession, data_dir: str, layout: SeriesLayout
     test_all = complete.filter(F.col("ts") >= HOLDOUT_TS)
     ids = sorted(r["asset_id"] for r in train_all.select("asset_id").distinct().collect())
     path = _model_dir(spark, data_dir, "gbt_per_asset")
+    jobs = {a: (gbt_pipeline(inputs, rounds, depth=3, subsample=0.5), train_all.filter(F.col("asset_id") == a)) for a in ids}
+    fitted = fit_many(jobs)
     preds = []
     for a in ids:
-        m = gbt_pipeline(inputs, rounds, depth=3, subsample=0.5).fit(train_all.filter(F.col("asset_id") == a))
+        m = fitted[a]
         m.write().overwrite().save(f"{path}/asset_{a}")
         preds.append(m.transform(test_all.filter(F.col("asset_id") == a)).select("asset_id", "ts", "target", "prediction"))
     save_inputs(spark, path, inputs)
