@@ -151,18 +151,20 @@ def _cv_frame(spark, data_dir, inputs, layout):
     return before, holdout
 
 
-def _split_folds(before):
-    folds = group_folds(before.select("asset_id", "ts"), N_SPLITS, gap=GAP_DAYS, trim=TRIM_ROWS, strict=False)
+def _split_folds(before, gap: int = GAP_DAYS, trim: int = TRIM_ROWS):
+    folds = group_folds(before.select("asset_id", "ts"), N_SPLITS, gap=gap, trim=trim, strict=False)
     return folds.join(before, ["asset_id", "ts"])
 
 
-def cross_validate_ridge(spark: SparkSession, data_dir: str, layout: SeriesLayout = DEFAULT_LAYOUT) -> DataFrame:
+def cross_validate_ridge(
+    spark: SparkSession, data_dir: str, layout: SeriesLayout = DEFAULT_LAYOUT, gap: int = GAP_DAYS, trim: int = TRIM_ROWS
+) -> DataFrame:
     """Five-fold purged cross-validation of ridge models: one cross-product
     aggregate grouped by fold fits all five, each fold's test block is
     scored, and the holdout is scored by the mean of the five models."""
     inputs = [c for c in CV_INPUTS]
     before, holdout = _cv_frame(spark, data_dir, inputs, layout)
-    tagged = _split_folds(before)
+    tagged = _split_folds(before, gap, trim)
     shift = {r: v for r, v in before.agg(*[F.avg(c).alias(c) for c in inputs + ["target"]]).first().asDict().items() if v is not None}
     models = LIN.fit_groups(tagged.filter(F.col("role") == "train"), inputs, "target", alpha=RIDGE_ALPHA, by=["fold"], shift=shift)
     if len(models) < N_SPLITS:
@@ -184,7 +186,7 @@ def cross_validate_ridge(spark: SparkSession, data_dir: str, layout: SeriesLayou
         "wcorr",
     )
     mean_pred = sum(LIN.predict_column(m) for m in models.values()) / float(len(models))
-    hold = attach_weights(holdout.drop("weight").withColumn("prediction", mean_pred), assets)
+    hold = attach_weights(holdout.withColumn("prediction", mean_pred).drop("weight"), assets)
     hold_score = stats.weighted_corr_value(hold, "prediction", "target", "weight")
     n_fit = tagged.filter(F.col("role") == "train").select("asset_id", "ts").distinct().count()
     hold_row = hold_score.select(
@@ -369,10 +371,10 @@ def _many_wcorr(df: DataFrame, preds):
     return out
 
 
-def _cv_gbt_models(spark, data_dir, layout, rounds=100):
+def _cv_gbt_models(spark, data_dir, layout, rounds=100, gap=GAP_DAYS, trim=TRIM_ROWS):
     inputs = ["asset_id"] + CV_INPUTS
     before, holdout = _cv_frame(spark, data_dir, inputs, layout)
-    tagged = _split_folds(before)
+    tagged = _split_folds(before, gap, trim)
     fold_ids = sorted(r["fold"] for r in tagged.select("fold").distinct().collect())
     if len(fold_ids) < N_SPLITS:
         return inputs, tagged, holdout, {}
@@ -380,11 +382,13 @@ def _cv_gbt_models(spark, data_dir, layout, rounds=100):
     return inputs, tagged, holdout, fit_many(jobs)
 
 
-def cross_validate_gbt(spark: SparkSession, data_dir: str, layout: SeriesLayout = DEFAULT_LAYOUT, rounds: int = 100) -> DataFrame:
+def cross_validate_gbt(
+    spark: SparkSession, data_dir: str, layout: SeriesLayout = DEFAULT_LAYOUT, rounds: int = 100, gap: int = GAP_DAYS, trim: int = TRIM_ROWS
+) -> DataFrame:
     """Five-fold purged cross-validation of boosted trees (100 rounds each):
     out-of-fold predictions stored by fold, each fold model stored with its
     inputs, per-fold scores and the holdout scored by the fold mean."""
-    inputs, tagged, holdout, models = _cv_gbt_models(spark, data_dir, layout, rounds)
+    inputs, tagged, holdout, models = _cv_gbt_models(spark, data_dir, layout, rounds, gap, trim)
     if not models:
         return spark.createDataFrame([], SPLIT_SCHEMA)
     path = _model_dir(spark, data_dir, "gbt_cv")
@@ -430,18 +434,28 @@ def ensemble_predictions(rows: DataFrame, models) -> DataFrame:
     return frame.withColumn("prediction", mean)
 
 
-def ensemble_folds(spark: SparkSession, data_dir: str, layout: SeriesLayout = DEFAULT_LAYOUT, rounds: int = 100) -> DataFrame:
+def ensemble_folds(
+    spark: SparkSession, data_dir: str, layout: SeriesLayout = DEFAULT_LAYOUT, rounds: int = 100, gap: int = GAP_DAYS, trim: int = TRIM_ROWS
+) -> DataFrame:
     """Holdout predictions as the mean of the five cross-validation models."""
-    _, _, holdout, models = _cv_gbt_models(spark, data_dir, layout, rounds)
+    _, _, holdout, models = _cv_gbt_models(spark, data_dir, layout, rounds, gap, trim)
     if not models:
         return spark.createDataFrame([], "asset_id long, ts long, prediction double")
     return ensemble_predictions(holdout, models).select("asset_id", "ts", "prediction")
 
 
-def feature_importance(spark: SparkSession, data_dir: str, layout: SeriesLayout = DEFAULT_LAYOUT, rounds: int = 100, top: int = 20) -> DataFrame:
+def feature_importance(
+    spark: SparkSession,
+    data_dir: str,
+    layout: SeriesLayout = DEFAULT_LAYOUT,
+    rounds: int = 100,
+    top: int = 20,
+    gap: int = GAP_DAYS,
+    trim: int = TRIM_ROWS,
+) -> DataFrame:
     """The inputs with the largest median gain share across the five
     cross-validation models."""
-    inputs, _, _, models = _cv_gbt_models(spark, data_dir, layout, rounds)
+    inputs, _, _, models = _cv_gbt_models(spark, data_dir, layout, rounds, gap, trim)
     if not models:
         return spark.createDataFrame([], "rank int, feature string, median_importance double")
     names = inputs
