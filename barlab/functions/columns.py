@@ -86,14 +86,15 @@ def date_to_epoch(c, fmt: str = "dd/MM/yyyy") -> Column:
     return F.unix_seconds(F.to_timestamp(col(c), fmt))
 
 
-def utc_month(c="ts") -> Column:
-    """'YYYY-MM' of an epoch-seconds column."""
-    return F.date_format(F.timestamp_seconds(col(c)), "yyyy-MM")
+def utc_day(c="ts") -> Column:
+    """UTC calendar date of an epoch-seconds column (independent of the
+    session time zone: whole days since the epoch)."""
+    return F.date_from_unix_date(F.floor(col(c) / 86400).cast("int"))
 
 
-def utc_day(c="ts") -> Column:
-    """UTC calendar date of an epoch-seconds column."""
-    return F.to_date(F.timestamp_seconds(col(c)))
+def utc_month(c="ts") -> Column:
+    """'YYYY-MM' of an epoch-seconds column, in UTC."""
+    return F.date_format(utc_day(c), "yyyy-MM")
 
 
 def row_mean(*cols) -> Column:

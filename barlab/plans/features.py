@@ -204,9 +204,7 @@ def cross_stage(frame: DataFrame, need) -> DataFrame:
     step = {}
     if "market_return_causal" in need:
         step["market_return_causal"] = X.market_return("log_return_15")
-    for r, src in _RANKED.items():
-        if r in need:
-            step[r] = X.average_rank(src)
+    step.update(X.average_ranks({r: src for r, src in _RANKED.items() if r in need}))
     if not step:
         return frame
     frame = frame.withColumns(step)
