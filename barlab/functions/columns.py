@@ -82,8 +82,9 @@ def epoch_to_datetime(c="ts") -> Column:
 
 
 def date_to_epoch(c, fmt: str = "dd/MM/yyyy") -> Column:
-    """Parse a day/month/year string as a UTC date and return epoch seconds."""
-    return F.unix_seconds(F.to_timestamp(col(c), fmt))
+    """Parse a day/month/year string as a UTC date and return epoch seconds
+    (whole days since the epoch, so the session time zone plays no part)."""
+    return F.unix_date(F.to_date(col(c), fmt)).cast("long") * 86400
 
 
 def utc_day(c="ts") -> Column:
