@@ -1,4 +1,4 @@
-"""Shared pieces of the reference SQL (DuckDB dialect) that tests run beside
+"""Shared pieces of the checking SQL (DuckDB dialect) that tests run beside
 the Spark jobs: the distinct bars with NaN and infinities as NULL."""
 
 DOUBLES = ["trade_count", "open", "high", "low", "close", "volume", "vwap", "target"]
