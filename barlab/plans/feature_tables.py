@@ -218,3 +218,54 @@ SELECT asset_id, ts, log_return_5, log_return_15, log_return_60, w_log_return_15
   {_RANK.format(x="log_return_15")} AS close_diff1_rank
 FROM t WINDOW b AS (PARTITION BY asset_id ORDER BY ts ROWS BETWEEN 59 PRECEDING AND CURRENT ROW)
 """
+
+
+_GRID_VALUES = "b.trade_count, b.open, b.high, b.low, b.close, b.volume, b.vwap, b.target"
+
+
+def _grid_sql(start: int, end: int) -> str:
+    return f"""
+span AS (SELECT asset_id, min(ts) AS lo, max(ts) AS hi FROM bars GROUP BY 1),
+grid AS (SELECT s.asset_id, g.t AS ts FROM span s, generate_series({start}, {end}, 60) g(t) WHERE g.t BETWEEN s.lo AND s.hi),
+filled AS (SELECT g.asset_id, g.ts, {_GRID_VALUES}, b.ts AS source_ts, b.ts <> g.ts AS filled
+           FROM grid g ASOF LEFT JOIN bars b ON g.asset_id = b.asset_id AND g.ts >= b.ts)
+"""
+
+
+FILL_GAPS_SQL = f"""
+WITH {DISTINCT_BARS_CTE}, {_grid_sql(FILL_START, FILL_END)}
+SELECT * FROM filled
+"""
+
+BASELINE_FEATURES_SQL = f"""
+WITH {DISTINCT_BARS_CTE}, {_grid_sql(FILL_START - 300, FILL_END)},
+lv AS (SELECT *, CASE WHEN vwap > 0 THEN ln(vwap) END AS l FROM filled),
+f AS (SELECT asset_id, ts, target,
+        l - lag(l, 5) OVER w AS vwap_log_return_5, abs(l - lag(l, 1) OVER w) AS vwap_abs_log_return_1,
+        high - greatest(close, open) AS upper_shadow, least(close, open) - low AS lower_shadow
+      FROM lv WINDOW w AS (PARTITION BY asset_id ORDER BY ts))
+SELECT asset_id, ts, vwap_log_return_5, vwap_abs_log_return_1, upper_shadow, lower_shadow, target
+FROM f WHERE ts BETWEEN {FILL_START} AND {FILL_END}
+"""
+
+RESIDUAL_TARGET_SQL = f"""
+WITH {DISTINCT_BARS_CTE},
+l AS (SELECT b.asset_id, b.ts, a.weight, b.close FROM bars b LEFT JOIN asset_details a USING (asset_id)),
+p AS (SELECT l.asset_id, l.ts, l.weight,
+        CASE WHEN p1.close <> 0 AND p16.close / p1.close > 0 THEN ln(p16.close / p1.close) END AS forward_return
+      FROM l LEFT JOIN l p1 ON p1.asset_id = l.asset_id AND p1.ts = l.ts + 60
+             LEFT JOIN l p16 ON p16.asset_id = l.asset_id AND p16.ts = l.ts + 960),
+m AS (SELECT *,
+        sum(CASE WHEN forward_return IS NOT NULL AND weight IS NOT NULL THEN weight * forward_return END) OVER (PARTITION BY ts)
+        / nullif(sum(CASE WHEN forward_return IS NOT NULL AND weight IS NOT NULL THEN weight END) OVER (PARTITION BY ts), 0)
+          AS market_forward_return
+      FROM p),
+b AS (SELECT *,
+        sum(CASE WHEN forward_return IS NOT NULL AND market_forward_return IS NOT NULL THEN market_forward_return * forward_return END) OVER w AS s1,
+        sum(CASE WHEN forward_return IS NOT NULL AND market_forward_return IS NOT NULL THEN market_forward_return * market_forward_return END) OVER w AS s2
+      FROM m WINDOW w AS (PARTITION BY asset_id ORDER BY ts RANGE BETWEEN 224940 PRECEDING AND CURRENT ROW))
+SELECT asset_id, ts, forward_return, market_forward_return,
+       CASE WHEN s2 <> 0 THEN s1 / s2 END AS beta,
+       forward_return - (CASE WHEN s2 <> 0 THEN s1 / s2 END) * market_forward_return AS residual
+FROM b
+"""
