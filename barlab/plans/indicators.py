@@ -171,3 +171,42 @@ SELECT asset_id, ts,
   list_median([x for x in [open, high, low, close] if x IS NOT NULL]) AS median_price
 FROM bars
 """
+
+
+def _wilder_rsi_sql(n: int) -> str:
+    return f"""
+seed{n} AS (SELECT asset_id, {n} AS k, avg(gain) AS g, avg(loss) AS l FROM chg WHERE k BETWEEN 1 AND {n}
+            GROUP BY asset_id HAVING count(*) = {n}),
+rec{n}(asset_id, k, g, l) AS (
+  SELECT asset_id, k, g, l FROM seed{n}
+  UNION ALL
+  SELECT r.asset_id, r.k + 1, r.g + (c.gain - r.g) / {n}, r.l + (c.loss - r.l) / {n}
+  FROM rec{n} r JOIN chg c ON c.asset_id = r.asset_id AND c.k = r.k + 1)"""
+
+
+RSI_SQL = f"""
+WITH RECURSIVE {DISTINCT_BARS_CTE},
+idx AS (SELECT asset_id, ts, close, row_number() OVER (PARTITION BY asset_id ORDER BY ts) - 1 AS k,
+          close - lag(close) OVER (PARTITION BY asset_id ORDER BY ts) AS d FROM bars),
+chg AS (SELECT asset_id, k, greatest(d, 0) AS gain, greatest(-d, 0) AS loss FROM idx WHERE k >= 1),
+{_wilder_rsi_sql(5)},
+{_wilder_rsi_sql(15)},
+{_wilder_rsi_sql(60)}
+SELECT i.asset_id, i.ts,
+  CASE WHEN r5.g + r5.l = 0 THEN 0 ELSE 100 * r5.g / (r5.g + r5.l) END AS rsi_5,
+  CASE WHEN r15.g + r15.l = 0 THEN 0 ELSE 100 * r15.g / (r15.g + r15.l) END AS rsi_15,
+  CASE WHEN r60.g + r60.l = 0 THEN 0 ELSE 100 * r60.g / (r60.g + r60.l) END AS rsi_60
+FROM idx i
+LEFT JOIN rec5 r5 USING (asset_id, k) LEFT JOIN rec15 r15 USING (asset_id, k) LEFT JOIN rec60 r60 USING (asset_id, k)
+"""
+
+EMA_SQL = f"""
+WITH RECURSIVE {DISTINCT_BARS_CTE},
+idx AS (SELECT asset_id, ts, close, row_number() OVER (PARTITION BY asset_id ORDER BY ts) - 1 AS k FROM bars),
+seed AS (SELECT asset_id, 29 AS k, avg(close) AS e FROM idx WHERE k <= 29 GROUP BY asset_id HAVING count(*) = 30),
+rec(asset_id, k, e) AS (
+  SELECT asset_id, k, e FROM seed
+  UNION ALL
+  SELECT r.asset_id, r.k + 1, r.e + (2.0 / 31) * (i.close - r.e) FROM rec r JOIN idx i ON i.asset_id = r.asset_id AND i.k = r.k + 1)
+SELECT i.asset_id, i.ts, r.e AS ema_30 FROM idx i LEFT JOIN rec r USING (asset_id, k)
+"""
