@@ -210,3 +210,76 @@ rec(asset_id, k, e) AS (
   SELECT r.asset_id, r.k + 1, r.e + (2.0 / 31) * (i.close - r.e) FROM rec r JOIN idx i ON i.asset_id = r.asset_id AND i.k = r.k + 1)
 SELECT i.asset_id, i.ts, r.e AS ema_30 FROM idx i LEFT JOIN rec r USING (asset_id, k)
 """
+
+
+MACD_SQL = f"""
+WITH RECURSIVE {DISTINCT_BARS_CTE},
+idx AS (SELECT asset_id, ts, close, row_number() OVER (PARTITION BY asset_id ORDER BY ts) - 1 AS k FROM bars),
+seed AS (SELECT asset_id, 25 AS k, avg(close) FILTER (WHERE k >= 14) AS f, avg(close) AS sl FROM idx WHERE k <= 25
+         GROUP BY asset_id HAVING count(*) = 26),
+ema(asset_id, k, f, sl) AS (
+  SELECT asset_id, k, f, sl FROM seed
+  UNION ALL
+  SELECT e.asset_id, e.k + 1, e.f + (2.0 / 13) * (i.close - e.f), e.sl + (2.0 / 27) * (i.close - e.sl)
+  FROM ema e JOIN idx i ON i.asset_id = e.asset_id AND i.k = e.k + 1),
+line AS (SELECT asset_id, k, f - sl AS line FROM ema),
+sseed AS (SELECT asset_id, 33 AS k, avg(line) AS sg FROM line WHERE k BETWEEN 25 AND 33 GROUP BY asset_id HAVING count(*) = 9),
+sig(asset_id, k, sg) AS (
+  SELECT asset_id, k, sg FROM sseed
+  UNION ALL
+  SELECT s.asset_id, s.k + 1, s.sg + 0.2 * (l.line - s.sg) FROM sig s JOIN line l ON l.asset_id = s.asset_id AND l.k = s.k + 1)
+SELECT i.asset_id, i.ts,
+  CASE WHEN i.k >= 33 THEN l.line END AS macd, s.sg AS macd_signal,
+  CASE WHEN i.k >= 33 THEN l.line - s.sg END AS macd_hist
+FROM idx i LEFT JOIN line l USING (asset_id, k) LEFT JOIN sig s USING (asset_id, k)
+"""
+
+
+def _kama_sql(n: int) -> str:
+    return f"""
+er{n} AS (SELECT asset_id, k, close, chg,
+            sum(step) OVER (PARTITION BY asset_id ORDER BY k ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW) AS vol
+          FROM (SELECT asset_id, k, close, abs(close - lag(close, {n}) OVER w) AS chg, abs(close - lag(close) OVER w) AS step
+                FROM idx WINDOW w AS (PARTITION BY asset_id ORDER BY k))),
+sc{n} AS (SELECT asset_id, k, close,
+            power(CASE WHEN vol = 0 THEN 1.0 ELSE chg / vol END * (2.0 / 3 - 2.0 / 31) + 2.0 / 31, 2) AS sc FROM er{n}),
+kama{n}(asset_id, k, v) AS (
+  SELECT asset_id, k, close FROM idx WHERE k = {n - 1}
+  UNION ALL
+  SELECT r.asset_id, r.k + 1, r.v + s.sc * (s.close - r.v) FROM kama{n} r JOIN sc{n} s ON s.asset_id = r.asset_id AND s.k = r.k + 1)"""
+
+
+KAMA_SQL = f"""
+WITH RECURSIVE {DISTINCT_BARS_CTE},
+idx AS (SELECT asset_id, ts, close, row_number() OVER (PARTITION BY asset_id ORDER BY ts) - 1 AS k FROM bars),
+{_kama_sql(5)},
+{_kama_sql(15)},
+{_kama_sql(60)}
+SELECT i.asset_id, i.ts,
+  CASE WHEN i.k >= 5 THEN a.v END AS kama_5, CASE WHEN i.k >= 15 THEN b.v END AS kama_15, CASE WHEN i.k >= 60 THEN c.v END AS kama_60
+FROM idx i LEFT JOIN kama5 a USING (asset_id, k) LEFT JOIN kama15 b USING (asset_id, k) LEFT JOIN kama60 c USING (asset_id, k)
+"""
+
+
+def _ewm_sql(n: int) -> str:
+    a = 2 / (n + 1)
+    return f"""
+ewm{n}(asset_id, k, num, den) AS (
+  SELECT asset_id, k, CAST(close AS DOUBLE), CAST(1.0 AS DOUBLE) FROM idx WHERE k = 0
+  UNION ALL
+  SELECT r.asset_id, r.k + 1, {1 - a!r} * r.num + i.close, {1 - a!r} * r.den + 1.0
+  FROM ewm{n} r JOIN idx i ON i.asset_id = r.asset_id AND i.k = r.k + 1)"""
+
+
+EWM_MEAN_SQL = f"""
+WITH RECURSIVE {DISTINCT_BARS_CTE},
+idx AS (SELECT asset_id, ts, close, row_number() OVER (PARTITION BY asset_id ORDER BY ts) - 1 AS k FROM bars),
+{_ewm_sql(5)},
+{_ewm_sql(15)},
+{_ewm_sql(60)}
+SELECT i.asset_id, i.ts,
+  CASE WHEN i.k + 1 >= 5 THEN a.num / a.den END AS ewm_mean_5,
+  CASE WHEN i.k + 1 >= 15 THEN b.num / b.den END AS ewm_mean_15,
+  CASE WHEN i.k + 1 >= 60 THEN c.num / c.den END AS ewm_mean_60
+FROM idx i LEFT JOIN ewm5 a USING (asset_id, k) LEFT JOIN ewm15 b USING (asset_id, k) LEFT JOIN ewm60 c USING (asset_id, k)
+"""
