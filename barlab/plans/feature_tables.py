@@ -269,3 +269,65 @@ SELECT asset_id, ts, forward_return, market_forward_return,
        forward_return - (CASE WHEN s2 <> 0 THEN s1 / s2 END) * market_forward_return AS residual
 FROM b
 """
+
+
+
+def _compose_indicator_sql():
+    from barlab.plans.indicators import ADX_SQL, MACD_SQL, RSI_SQL
+
+    trend = f"""
+WITH mc AS ({MACD_SQL}), ax AS ({ADX_SQL})
+SELECT asset_id, ts, macd, macd_signal, macd_hist, adx FROM mc JOIN ax USING (asset_id, ts)
+"""
+    rank = "CASE WHEN {x} IS NOT NULL THEN rank() OVER (PARTITION BY ts ORDER BY {x} ASC NULLS LAST) + (count(*) OVER (PARTITION BY ts, {x}) - 1) / 2.0 END"
+    win_cols = []
+    for n in (5, 15, 60):
+        win_cols += [
+            f"stddev_samp(close) OVER w{n} AS moving_std_{n}",
+            f"CASE WHEN count(close) OVER w{n} = count(*) OVER w{n} THEN sum(close) OVER w{n} / {n} END AS ma_{n}",
+            f"CASE WHEN count(volume) OVER w{n} = count(*) OVER w{n} THEN sum(volume) OVER w{n} / {n} END AS vma_{n}",
+        ]
+    windows = ", ".join(f"w{n} AS (PARTITION BY asset_id ORDER BY ts ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)" for n in (5, 15, 60))
+    window = f"""
+WITH {DISTINCT_BARS_CTE},
+r AS ({RSI_SQL}),
+m AS (SELECT asset_id, ts, close, volume, {", ".join(win_cols)} FROM bars WINDOW {windows}),
+j AS (SELECT m.*, r.rsi_5, r.rsi_15, r.rsi_60,
+        {", ".join(f"close / nullif(ma_{n}, 0) AS close_div_ma_{n}, volume / nullif(vma_{n}, 0) AS volume_div_ma_{n}" for n in (5, 15, 60))}
+      FROM m JOIN r USING (asset_id, ts))
+SELECT asset_id, ts,
+  {", ".join(f"moving_std_{n}, rsi_{n}, close_div_ma_{n}, volume_div_ma_{n}" for n in (5, 15, 60))},
+  {rank.format(x="rsi_5")} AS rsi_5_rank, {rank.format(x="rsi_15")} AS rsi_15_rank, {rank.format(x="rsi_60")} AS rsi_60_rank,
+  {rank.format(x="close_div_ma_15")} AS close_div_ma_15_rank, {rank.format(x="volume_div_ma_15")} AS volume_div_ma_15_rank
+FROM j
+"""
+    return trend, window
+
+
+TREND_FEATURES_SQL, WINDOW_FEATURES_SQL = _compose_indicator_sql()
+
+
+
+def _compose_feature_table_sql():
+    from barlab.plans.indicators import MOVING_AVERAGE_SQL
+
+    parts = {
+        "b": BASE_FEATURES_SQL,
+        "sh": SHADOW_FEATURES_SQL,
+        "ra": RATIO_FEATURES_SQL,
+        "wi": WINDOW_FEATURES_SQL,
+        "tr": TREND_FEATURES_SQL,
+        "mk": MARKET_FEATURES_SQL,
+        "vo": VOLATILITY_FEATURES_SQL,
+    }
+    ctes = ", ".join(f"{k} AS ({v})" for k, v in parts.items())
+    joins = " ".join(f"JOIN {k} USING (asset_id, ts)" for k in list(parts)[1:])
+    all_sql = f"WITH {ctes} SELECT asset_id, ts, {', '.join(FS.ALL_FEATURES)} FROM b {joins}"
+    model_sql = (
+        f"WITH {ctes}, ma AS ({MOVING_AVERAGE_SQL}) SELECT asset_id, ts, {', '.join(FS.MODEL_FEATURES)} "
+        f"FROM b {joins} JOIN ma USING (asset_id, ts)"
+    )
+    return all_sql, model_sql
+
+
+ALL_FEATURES_SQL, MODEL_FEATURES_SQL = _compose_feature_table_sql()

@@ -283,3 +283,79 @@ SELECT i.asset_id, i.ts,
   CASE WHEN i.k + 1 >= 60 THEN c.num / c.den END AS ewm_mean_60
 FROM idx i LEFT JOIN ewm5 a USING (asset_id, k) LEFT JOIN ewm15 b USING (asset_id, k) LEFT JOIN ewm60 c USING (asset_id, k)
 """
+
+
+def _dema_sql(n: int) -> str:
+    a = 2 / (n + 1)
+    return f"""
+e1_{n}(asset_id, k, e) AS (
+  SELECT asset_id, {n - 1}, avg(close) FROM idx WHERE k <= {n - 1} GROUP BY asset_id HAVING count(*) = {n}
+  UNION ALL
+  SELECT r.asset_id, r.k + 1, r.e + {a!r} * (i.close - r.e) FROM e1_{n} r JOIN idx i ON i.asset_id = r.asset_id AND i.k = r.k + 1),
+e2_{n}(asset_id, k, e) AS (
+  SELECT asset_id, {2 * n - 2}, avg(e) FROM e1_{n} WHERE k <= {2 * n - 2} GROUP BY asset_id HAVING count(*) = {n}
+  UNION ALL
+  SELECT r.asset_id, r.k + 1, r.e + {a!r} * (x.e - r.e) FROM e2_{n} r JOIN e1_{n} x ON x.asset_id = r.asset_id AND x.k = r.k + 1)"""
+
+
+DEMA_SQL = f"""
+WITH RECURSIVE {DISTINCT_BARS_CTE},
+idx AS (SELECT asset_id, ts, CAST(close AS DOUBLE) AS close, row_number() OVER (PARTITION BY asset_id ORDER BY ts) - 1 AS k FROM bars),
+{_dema_sql(5)},
+{_dema_sql(15)},
+{_dema_sql(60)}
+SELECT i.asset_id, i.ts,
+  2 * a1.e - a2.e AS dema_5, 2 * b1.e - b2.e AS dema_15, 2 * c1.e - c2.e AS dema_60
+FROM idx i
+LEFT JOIN e1_5 a1 USING (asset_id, k) LEFT JOIN e2_5 a2 USING (asset_id, k)
+LEFT JOIN e1_15 b1 USING (asset_id, k) LEFT JOIN e2_15 b2 USING (asset_id, k)
+LEFT JOIN e1_60 c1 USING (asset_id, k) LEFT JOIN e2_60 c2 USING (asset_id, k)
+"""
+
+_RSI_VALUE = "CASE WHEN {d} = 0 THEN CASE WHEN {u} > 0 THEN 100.0 END ELSE 100 - 100 / (1 + {u} / {d}) END"
+
+RSI_BACKFILLED_SQL = f"""
+WITH RECURSIVE {DISTINCT_BARS_CTE},
+idx AS (SELECT asset_id, ts, close, row_number() OVER (PARTITION BY asset_id ORDER BY ts) - 1 AS k,
+          close - lag(close) OVER (PARTITION BY asset_id ORDER BY ts) AS c FROM bars),
+chg AS (SELECT asset_id, k, greatest(c, 0) AS gain, greatest(-c, 0) AS loss FROM idx WHERE k >= 1),
+sizes AS (SELECT asset_id, count(*) AS m FROM idx GROUP BY asset_id),
+seed AS (SELECT c.asset_id, sum(gain) / 14.0 AS u, sum(loss) / 14.0 AS d FROM chg c JOIN sizes s USING (asset_id)
+         WHERE k BETWEEN 1 AND 15 AND s.m >= 16 GROUP BY c.asset_id),
+rec(asset_id, k, u, d) AS (
+  SELECT asset_id, 13, u, d FROM seed
+  UNION ALL
+  SELECT r.asset_id, r.k + 1, (r.u * 13 + c.gain) / 14, (r.d * 13 + c.loss) / 14
+  FROM rec r JOIN chg c ON c.asset_id = r.asset_id AND c.k = r.k + 1)
+SELECT i.asset_id, i.ts,
+  CASE WHEN i.k < 13 THEN {_RSI_VALUE.format(u="s.u", d="s.d")} ELSE {_RSI_VALUE.format(u="r.u", d="r.d")} END AS rsi_backfilled_14
+FROM idx i LEFT JOIN seed s USING (asset_id) LEFT JOIN rec r USING (asset_id, k)
+"""
+
+ADX_SQL = f"""
+WITH RECURSIVE {DISTINCT_BARS_CTE},
+idx AS (SELECT asset_id, ts, high, low, close, row_number() OVER (PARTITION BY asset_id ORDER BY ts) - 1 AS k,
+          lag(high) OVER w AS hp, lag(low) OVER w AS lp, lag(close) OVER w AS cp
+        FROM bars WINDOW w AS (PARTITION BY asset_id ORDER BY ts)),
+mv AS (SELECT asset_id, k, greatest(high - low, abs(high - cp), abs(low - cp)) AS tr,
+         CASE WHEN high - hp > lp - low AND high - hp > 0 THEN high - hp ELSE 0 END AS pdm,
+         CASE WHEN lp - low > high - hp AND lp - low > 0 THEN lp - low ELSE 0 END AS mdm
+       FROM idx WHERE k >= 1),
+sizes AS (SELECT asset_id, count(*) AS m FROM idx GROUP BY asset_id),
+sm(asset_id, k, st, sp, sn) AS (
+  SELECT v.asset_id, 13, sum(tr) / 14, sum(pdm) / 14, sum(mdm) / 14 FROM mv v JOIN sizes z USING (asset_id)
+  WHERE k BETWEEN 1 AND 13 AND z.m >= 28 GROUP BY v.asset_id
+  UNION ALL
+  SELECT r.asset_id, r.k + 1, r.st + (v.tr - r.st) / 14, r.sp + (v.pdm - r.sp) / 14, r.sn + (v.mdm - r.sn) / 14
+  FROM sm r JOIN mv v ON v.asset_id = r.asset_id AND v.k = r.k + 1),
+dx AS (SELECT asset_id, k,
+         CASE WHEN st <> 0 THEN CASE WHEN (sp + sn) / st = 0 THEN 0 ELSE 100 * abs(sp - sn) / (sp + sn) END END AS dx
+       FROM sm WHERE k >= 14),
+ax(asset_id, k, a) AS (
+  SELECT asset_id, 27, avg(dx) FROM dx WHERE k BETWEEN 14 AND 27 GROUP BY asset_id
+  UNION ALL
+  SELECT r.asset_id, r.k + 1, CASE WHEN d.dx IS NULL THEN r.a ELSE r.a + (d.dx - r.a) / 14 END
+  FROM ax r JOIN dx d ON d.asset_id = r.asset_id AND d.k = r.k + 1)
+SELECT i.asset_id, i.ts, CASE WHEN d.dx IS NOT NULL THEN x.a END AS adx
+FROM idx i LEFT JOIN ax x USING (asset_id, k) LEFT JOIN dx d USING (asset_id, k)
+"""
