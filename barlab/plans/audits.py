@@ -320,3 +320,21 @@ SELECT c.column_name, count(u.v) AS n, avg(u.v) AS mean, stddev_samp(u.v) AS std
 FROM (VALUES ('trade_count'), ('open'), ('high'), ('low'), ('close'), ('volume'), ('vwap'), ('target')) c(column_name)
 LEFT JOIN u USING (column_name) GROUP BY c.column_name
 """
+
+
+def _narrow(col: str, kind: str) -> str:
+    lo = f"min({col})" if kind == "bigint" else f"min(CASE WHEN NOT isnan({col}) THEN {col} END)"
+    hi = f"max({col})" if kind == "bigint" else f"max(CASE WHEN NOT isnan({col}) THEN {col} END)"
+    if kind == "bigint":
+        choice = (
+            f"CASE WHEN {lo} > -128 AND {hi} < 127 THEN 'tinyint' WHEN {lo} > -32768 AND {hi} < 32767 THEN 'smallint' "
+            f"WHEN {lo} > -2147483648 AND {hi} < 2147483647 THEN 'int' ELSE 'bigint' END"
+        )
+    else:
+        choice = "'double'"
+    return f"SELECT '{col}' AS column_name, '{kind}' AS source_type, CAST({lo} AS DOUBLE) AS min_value, CAST({hi} AS DOUBLE) AS max_value, {choice} AS narrowed_type FROM train_bars"
+
+
+NARROW_BAR_TYPES_SQL = " UNION ALL ".join(
+    [_narrow("ts", "bigint"), _narrow("asset_id", "bigint")] + [_narrow(c, "double") for c in BAR_DOUBLE_COLUMNS]
+)
