@@ -338,3 +338,24 @@ def _narrow(col: str, kind: str) -> str:
 NARROW_BAR_TYPES_SQL = " UNION ALL ".join(
     [_narrow("ts", "bigint"), _narrow("asset_id", "bigint")] + [_narrow(c, "double") for c in BAR_DOUBLE_COLUMNS]
 )
+
+
+
+def _feature_missing_sql() -> str:
+    from barlab.plans.feature_tables import ALL_FEATURES_SQL
+
+    cols = [c for c in FS.ALL_FEATURES]
+    complete = " AND ".join(f"{c} IS NOT NULL" for c in cols)
+    rows = " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS n_null FROM a" for c in cols
+    )
+    return f"""
+WITH a AS ({ALL_FEATURES_SQL}),
+tot AS (SELECT count(*) AS n, count(*) FILTER (WHERE {complete}) AS complete_rows FROM a),
+per AS ({rows})
+SELECT column_name, n_null, CAST(n_null AS DOUBLE) / n AS share, n_null = n AND n > 0 AS all_null, complete_rows
+FROM per, tot
+"""
+
+
+FEATURE_MISSING_PROFILE_SQL = _feature_missing_sql()

@@ -98,3 +98,14 @@ SELECT asset_id, ts, CASE WHEN pos >= n - ceil(0.2 * n) THEN 'valid'
                           WHEN pos >= n - ceil(0.2 * n) - 43201 THEN 'purged' ELSE 'fit' END AS role
 FROM r
 """
+
+
+GROUP_TIME_SERIES_SPLIT_SQL = f"""
+WITH {DISTINCT_BARS_CTE},
+r AS (SELECT asset_id, ts, floor(ts / 86400) AS cal FROM bars WHERE target IS NOT NULL AND ts < 1623542400),
+d AS (SELECT cal, row_number() OVER (ORDER BY cal) - 1 AS day FROM (SELECT DISTINCT cal FROM r)),
+gs AS (SELECT count(*) AS g FROM d),
+rr AS (SELECT r.asset_id, r.ts, d.day, gs.g, gs.g // 6 AS size FROM r JOIN d USING (cal), gs)
+SELECT CAST(i AS INTEGER) AS fold, asset_id, ts, CASE WHEN day < g - (5 - i) * size THEN 'train' ELSE 'test' END AS role
+FROM rr, range(5) t(i) WHERE day < g - (4 - i) * size AND g >= 6
+"""
