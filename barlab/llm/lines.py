@@ -4,7 +4,8 @@ Two lines match if the Jaccard similarity of their word sets is at least 0.8.
 All matches are found by an exact set-similarity join.  A line's words are put
 in order of rarity; two matching lines must then share one of their first few
 words, their sizes must be close, and enough words must follow the shared one.
-Pairs that pass these filters are verified on their texts, and the later line
+Nor may 64-bit sketches of their word sets differ in more bits than the sets can
+differ in words.  Pairs that pass these filters are verified on their texts, and the later line
 of every match goes.
 
 Equal word sets are reduced to their first line beforehand.  In a large group
@@ -75,8 +76,8 @@ def prefix_size(words: int, similarity: float) -> int:
 
 def word_sets(documents: DataFrame, similarity: float) -> DataFrame:
     """Every line that has words: ``doc``, ``content``, ``line`` (from 0),
-    ``key`` (a 128-bit hash of its word set), ``size`` and ``prefix``, the
-    hashes of its rarest words."""
+    ``key`` (a 128-bit hash of its word set), ``size``, ``sketch`` (each word
+    flips one bit) and ``prefix``, the hashes of its rarest words."""
     counts = word_counts(documents)
 
     def lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -88,63 +89,71 @@ def word_sets(documents: DataFrame, similarity: float) -> DataFrame:
                     if words:
                         hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), dtype=np.uint64, count=len(words))
                         order = np.lexsort((hashes, counts[hashes % COUNTERS]))[: prefix_size(len(words), similarity)]
-                        rows.append((doc, content, number, xxhash.xxh128_digest("\n".join(words)), len(words), hashes[order].view(np.int64)))
-            yield pd.DataFrame(rows, columns=["doc", "content", "line", "key", "size", "prefix"])
+                        rows.append((doc, content, number, xxhash.xxh128_digest("\n".join(words)), len(words), int(np.bitwise_xor.reduce(np.uint64(1) << (hashes >> np.uint64(58))).view(np.int64)), hashes[order].view(np.int64)))
+            yield pd.DataFrame(rows, columns=["doc", "content", "line", "key", "size", "sketch", "prefix"])
 
-    return with_key(documents).drop("row").mapInPandas(lines, "doc long, content long, line int, key binary, size int, prefix array<long>")
+    return with_key(documents).drop("row").mapInPandas(lines, "doc long, content long, line int, key binary, size int, sketch long, prefix array<long>")
 
 
-def verified(pairs: DataFrame, documents: DataFrame, similarity: float) -> DataFrame:
+def numbered(first: DataFrame) -> DataFrame:
+    """``id``, a number in the order of ``doc``, ``content`` and ``line``, so
+    that the many rows made from a line can do without those."""
+    place = ["doc", "content", "line"]
+    return stored(first.repartitionByRange(*place).sortWithinPartitions(*place).withColumn("id", F.monotonically_increasing_id()))
+
+
+def verified(pairs: DataFrame, lines: DataFrame, documents: DataFrame, similarity: float) -> DataFrame:
     """The ``later`` lines that match an ``earlier`` one by their texts."""
     pairs = stored(pairs)
-    wanted = stored(pairs.select("earlier.*").union(pairs.select("later.*")).groupBy("doc", "content").agg(F.collect_set("line").alias("lines")))
+    wanted = stored(pairs.select(F.explode(F.array("earlier", "later")).alias("id")).distinct().join(lines, "id").groupBy("doc", "content").agg(F.collect_list(F.struct("id", "line")).alias("lines")))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc, content, text, numbers in zip(batch["doc"], batch["content"], batch["text"], batch["lines"]):
+            for text, wanted in zip(batch["text"], batch["lines"]):
                 lines = text.split("\n")
-                rows += [(doc, content, number, lines[number]) for number in numbers]
-            yield pd.DataFrame(rows, columns=["doc", "content", "line", "text"])
+                rows += [(line["id"], lines[line["line"]]) for line in wanted]
+            yield pd.DataFrame(rows, columns=["id", "text"])
 
     @F.pandas_udf("boolean")
     def match(left: pd.Series, right: pd.Series) -> pd.Series:
         sets = ((set(a.split()), set(b.split())) for a, b in zip(left, right))
         return pd.Series([len(a & b) >= similarity * len(a | b) - 1e-9 for a, b in sets], dtype=bool)
 
-    holders = with_key(documents).drop("row").join(if_small(wanted, pairs.count()), ["doc", "content"])
-    texts = stored(holders.mapInPandas(cut, "doc long, content long, line int, text string").dropDuplicates(["doc", "content", "line"]))
-    side = lambda name: texts.select(F.struct("doc", "content", "line").alias(name), F.col("text").alias(f"{name}_text"))
-    return pairs.join(side("earlier"), "earlier").join(side("later"), "later").filter(match("earlier_text", "later_text")).select("later").distinct()
+    holders = with_key(documents).drop("row").join(if_small(wanted, 2 * pairs.count()), ["doc", "content"])
+    texts = stored(holders.select("text", "lines").mapInPandas(cut, "id long, text string").dropDuplicates(["id"]))
+    side = lambda name: texts.select(F.col("id").alias(name), F.col("text").alias(f"{name}_text"))
+    return stored(pairs.join(side("earlier"), "earlier").join(side("later"), "later").filter(match("earlier_text", "later_text")).select("later").distinct())
 
 
-def may_match(size: Column, at: Column, other_size: Column, other_at: Column, similarity: float) -> Column:
-    """Length and position filter for two lines that share a word at the given
-    places: enough words must be left after it in both."""
-    needed = F.ceil(similarity / (1 + similarity) * (size + other_size) - 1e-9)
-    close = F.least(size, other_size) >= similarity * F.greatest(size, other_size) - 1e-9
-    return close & (F.least(size - at, other_size - other_at) >= needed)
+def may_match(a: str, b: str, similarity: float) -> Column:
+    """Filters for two lines that share a word: their sizes are close, enough
+    words are left from there on in both, and their sketches are close."""
+    size, other = F.col(f"{a}.size"), F.col(f"{b}.size")
+    needed = F.ceil(similarity / (1 + similarity) * (size + other) - 1e-9)
+    close = F.least(size, other) >= similarity * F.greatest(size, other) - 1e-9
+    left = F.least(size - F.col(f"{a}.at"), other - F.col(f"{b}.at"))
+    return close & (left >= needed) & (F.bit_count(F.col(f"{a}.sketch").bitwiseXOR(F.col(f"{b}.sketch"))) <= size + other - 2 * needed)
 
 
 def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``doc``, ``content`` and ``line`` of every line that matches an earlier
     one.  Lines are ordered by document id and position."""
     sets = stored(word_sets(documents, similarity))
-    first = stored(sets.groupBy("key").agg(F.min(F.struct("doc", "content", "line")).alias("place"), F.first("size").alias("size"), F.first("prefix").alias("prefix")).drop("key"))
-    postings = first.select("place", "size", F.posexplode("prefix").alias("at", "word"))
-    heads = postings.groupBy("word").agg(F.count("*").alias("n"), F.min(F.struct("place", "size", "at")).alias("head")).filter("n > 1").drop("n")
-    shared = stored(postings.join(heads, "word").filter(F.col("place") != F.col("head.place")))
-
-    near_head = may_match(F.col("size"), F.col("at"), F.col("head.size"), F.col("head.at"), similarity)
-    matched = stored(verified(shared.filter(near_head).select(F.col("head.place").alias("earlier"), F.col("place").alias("later")).distinct(), documents, similarity))
-
-    open_lines = shared.join(matched, shared["place"] == matched["later"], "left_anti")
-    a, b = shared.alias("a"), open_lines.alias("b")
-    near = may_match(F.col("a.size"), F.col("a.at"), F.col("b.size"), F.col("b.at"), similarity)
-    others = a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.place") < F.col("b.place")) & near).select(F.col("a.place").alias("earlier"), F.col("b.place").alias("later")).distinct()
-    matched = matched.union(verified(others, documents, similarity))
-
-    kept = first.join(matched, first["place"] == matched["later"], "left_anti").select("place.*")
+    first = sets.groupBy("key").agg(F.min(F.struct("doc", "content", "line")).alias("place"), *(F.first(c).alias(c) for c in ("size", "sketch", "prefix")))
+    first = numbered(first.select("place.*", "size", "sketch", "prefix"))
+    lines = first.select("id", "doc", "content", "line")
+    postings = first.select("id", "size", "sketch", F.posexplode("prefix").alias("at", "word"))
+    heads = postings.groupBy("word").agg(F.count("*").alias("n"), F.min(F.struct("id", "size", "sketch", "at")).alias("head")).filter("n > 1")
+    p, h = postings.alias("p"), heads.alias("h")
+    to_head = p.join(h, "word").filter((F.col("p.id") > F.col("head.id")) & may_match("p", "head", similarity))
+    matched = verified(to_head.select(F.col("head.id").alias("earlier"), F.col("p.id").alias("later")).distinct(), lines, documents, similarity)
+
+    a, b = p, postings.join(matched, postings["id"] == matched["later"], "left_anti").alias("b")
+    others = a.join(b, (F.col("p.word") == F.col("b.word")) & (F.col("p.id") < F.col("b.id")) & may_match("p", "b", similarity)).select(F.col("p.id").alias("earlier"), F.col("b.id").alias("later")).distinct()
+    matched = matched.union(verified(others, lines, documents, similarity))
+
+    kept = lines.join(matched, lines["id"] == matched["later"], "left_anti").select("doc", "content", "line")
     return sets.select("doc", "content", "line").join(kept, ["doc", "content", "line"], "left_anti")
 
 
