@@ -4,7 +4,7 @@ Two lines match if the Jaccard similarity of their word sets is at least 0.8.
 All matches are found by an exact set-similarity join.  A line's words are put
 in order of rarity; two matching lines must then share one of their first few
 words, their sizes must be close, and enough words must follow the shared one.
-Nor may 64-bit sketches of their word sets differ in more bits than the sets can
+Nor may 32-bit sketches of their word sets differ in more bits than the sets can
 differ in words.  Pairs that pass these filters are verified on their texts, and the later line
 of every match goes.
 
@@ -77,7 +77,7 @@ def prefix_size(words: int, similarity: float) -> int:
 def word_sets(documents: DataFrame, similarity: float) -> DataFrame:
     """Every line that has words: ``doc``, ``content``, ``line`` (from 0),
     ``key`` (a 128-bit hash of its word set), ``size``, ``sketch`` (each word
-    flips one bit) and ``prefix``, the hashes of its rarest words."""
+    flips one bit) and ``prefix``, short hashes of its rarest words."""
     counts = word_counts(documents)
 
     def lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -89,10 +89,10 @@ def word_sets(documents: DataFrame, similarity: float) -> DataFrame:
                     if words:
                         hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), dtype=np.uint64, count=len(words))
                         order = np.lexsort((hashes, counts[hashes % COUNTERS]))[: prefix_size(len(words), similarity)]
-                        rows.append((doc, content, number, xxhash.xxh128_digest("\n".join(words)), len(words), int(np.bitwise_xor.reduce(np.uint64(1) << (hashes >> np.uint64(58))).view(np.int64)), hashes[order].view(np.int64)))
+                        rows.append((doc, content, number, xxhash.xxh128_digest("\n".join(words)), len(words), int(np.bitwise_xor.reduce(np.uint32(1) << (hashes >> np.uint64(59)).astype(np.uint32)).view(np.int32)), hashes[order].astype(np.uint32).view(np.int32)))
             yield pd.DataFrame(rows, columns=["doc", "content", "line", "key", "size", "sketch", "prefix"])
 
-    return with_key(documents).drop("row").mapInPandas(lines, "doc long, content long, line int, key binary, size int, sketch long, prefix array<long>")
+    return with_key(documents).drop("row").mapInPandas(lines, "doc long, content long, line int, key binary, size int, sketch int, prefix array<int>")
 
 
 def numbered(first: DataFrame) -> DataFrame:
@@ -120,7 +120,7 @@ def verified(pairs: DataFrame, lines: DataFrame, documents: DataFrame, similarit
         sets = ((set(a.split()), set(b.split())) for a, b in zip(left, right))
         return pd.Series([len(a & b) >= similarity * len(a | b) - 1e-9 for a, b in sets], dtype=bool)
 
-    holders = with_key(documents).drop("row").join(if_small(wanted, 2 * pairs.count()), ["doc", "content"])
+    holders = with_key(documents).drop("row").join(if_small(wanted, wanted.agg(F.sum(F.size("lines"))).first()[0] or 0), ["doc", "content"])
     texts = stored(holders.select("text", "lines").mapInPandas(cut, "id long, text string").dropDuplicates(["id"]))
     side = lambda name: texts.select(F.col("id").alias(name), F.col("text").alias(f"{name}_text"))
     return stored(pairs.join(side("earlier"), "earlier").join(side("later"), "later").filter(match("earlier_text", "later_text")).select("later").distinct())
@@ -133,7 +133,9 @@ def may_match(a: str, b: str, similarity: float) -> Column:
     needed = F.ceil(similarity / (1 + similarity) * (size + other) - 1e-9)
     close = F.least(size, other) >= similarity * F.greatest(size, other) - 1e-9
     left = F.least(size - F.col(f"{a}.at"), other - F.col(f"{b}.at"))
-    return close & (left >= needed) & (F.bit_count(F.col(f"{a}.sketch").bitwiseXOR(F.col(f"{b}.sketch"))) <= size + other - 2 * needed)
+    # bit_count widens its argument, which would repeat a sign bit.
+    differing = F.bit_count(F.col(f"{a}.sketch").bitwiseXOR(F.col(f"{b}.sketch")).cast("long").bitwiseAND(F.lit(0xFFFFFFFF)))
+    return close & (left >= needed) & (differing <= size + other - 2 * needed)
 
 
 def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -144,13 +146,17 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> Data
     first = numbered(first.select("place.*", "size", "sketch", "prefix"))
     lines = first.select("id", "doc", "content", "line")
     postings = first.select("id", "size", "sketch", F.posexplode("prefix").alias("at", "word"))
-    heads = postings.groupBy("word").agg(F.count("*").alias("n"), F.min(F.struct("id", "size", "sketch", "at")).alias("head")).filter("n > 1")
-    p, h = postings.alias("p"), heads.alias("h")
-    to_head = p.join(h, "word").filter((F.col("p.id") > F.col("head.id")) & may_match("p", "head", similarity))
+
+    by_word = postings.repartition("word")
+    heads = by_word.groupBy("word").agg(F.min(F.struct("id", "size", "sketch", "at")).alias("head"))
+    to_head = by_word.alias("p").join(heads, "word").filter((F.col("p.id") > F.col("head.id")) & may_match("p", "head", similarity))
     matched = verified(to_head.select(F.col("head.id").alias("earlier"), F.col("p.id").alias("later")).distinct(), lines, documents, similarity)
 
-    a, b = p, postings.join(matched, postings["id"] == matched["later"], "left_anti").alias("b")
-    others = a.join(b, (F.col("p.word") == F.col("b.word")) & (F.col("p.id") < F.col("b.id")) & may_match("p", "b", similarity)).select(F.col("p.id").alias("earlier"), F.col("b.id").alias("later")).distinct()
+    # Lines are still compared with those numbered below ``until``.
+    is_open = F.when(F.col("later").isNull(), F.col("id")).otherwise(-1)
+    postings = first.join(matched, first["id"] == matched["later"], "left").select("id", "size", "sketch", is_open.alias("until"), F.posexplode("prefix").alias("at", "word"))
+    near = (F.col("a.word") == F.col("b.word")) & (F.col("a.id") < F.col("b.until")) & may_match("a", "b", similarity)
+    others = postings.alias("a").join(postings.alias("b"), near).select(F.col("a.id").alias("earlier"), F.col("b.id").alias("later")).distinct()
     matched = matched.union(verified(others, lines, documents, similarity))
 
     kept = lines.join(matched, lines["id"] == matched["later"], "left_anti").select("doc", "content", "line")
