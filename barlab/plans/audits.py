@@ -149,14 +149,14 @@ def scaled_volatility(spark: SparkSession, data_dir: str, layout: SeriesLayout =
 def bar_quality_report(spark: SparkSession, data_dir: str, layout: SeriesLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Validation counts per asset on the raw bars, before any cleaning.
 
-    ``late`` needs file order: each row takes its position from
-    ``monotonically_increasing_id`` (partition index, then row within it).
+    ``late`` needs file order: each row takes its position from its file's
+    path and its place in that file.
     The running maximum of ``ts`` per asset in that order is computed per
     (asset, file block) and carried across blocks through a small table of
     block maxima, so no task holds a whole asset.
     """
-    raw = read_bars(spark, data_dir).withColumn("_pos", F.monotonically_increasing_id())
-    raw = raw.withColumn("_blk", F.shiftright("_pos", 33) * 4096 + F.shiftright(F.col("_pos").bitwiseAND((1 << 33) - 1), 20))
+    raw = read_bars(spark, data_dir).select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_pos"))
+    raw = raw.withColumn("_blk", F.struct("_file", F.shiftright("_pos", 20)))
     wb = Window.partitionBy("asset_id", "_blk").orderBy("_pos")
     raw = raw.withColumn("_run", F.max("ts").over(wb.rowsBetween(Window.unboundedPreceding, -1)))
     blocks = raw.groupBy("asset_id", "_blk").agg(F.max("ts").alias("_bmax"))

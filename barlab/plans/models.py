@@ -25,7 +25,7 @@ from barlab.operators.series import DEFAULT_LAYOUT, SeriesLayout
 from barlab.plans import features as FS
 from barlab.plans.feature_tables import baseline_frame
 from barlab.plans.splits import GAP_DAYS, HOLDOUT_TS, N_SPLITS, TRIM_ROWS, group_folds
-from barlab.session import materialize, storage_root
+from barlab.session import list_names, materialize, storage_root
 from barlab.sources.tables import attach_weights, distinct_bars, read_assets
 
 BAR_INPUTS = ["trade_count", "open", "high", "low", "close", "volume", "vwap"]
@@ -529,14 +529,11 @@ def train_gbt_per_asset(spark: SparkSession, data_dir: str, layout: SeriesLayout
 
 def load_asset_models(spark: SparkSession, data_dir: str):
     """The stored per-asset models and their ordered inputs."""
-    import os
-
     path = _model_dir(spark, data_dir, "gbt_per_asset")
     inputs = load_inputs(spark, path)
     models = {}
-    local = path.replace("file:", "")
-    for name in sorted(os.listdir(local)) if os.path.isdir(local) else []:
-        if name.startswith("asset_"):
+    for name in list_names(spark, f"{path}/asset_*"):
+        if name[len("asset_") :].isdigit():
             models[int(name.split("_")[1])] = PipelineModel.load(f"{path}/{name}")
     return models, inputs
 

@@ -82,6 +82,14 @@ def storage_root(spark: SparkSession, source_dir: str) -> str:
     return f"{_warehouse(spark).rstrip('/')}/barlab/{dataset_tag(source_dir)}"
 
 
+def list_names(spark: SparkSession, pattern: str) -> list[str]:
+    """Names of the files and folders that match a path pattern, in any store
+    that Spark can read; none if the folder does not exist."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(s.getPath().getName() for s in found or [])
+
+
 def materialize(df):
     """Cut a long lineage: write ``df`` once to the shared checkpoint folder
     (``DataFrame.checkpoint``) so later passes read it back instead of
