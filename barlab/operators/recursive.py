@@ -2,13 +2,19 @@
 hand-written back-filled RSI and the Hilbert trendline).
 
 Each value depends on the whole past of its asset, so no finite window frame
-expresses it.  The indicators run as NumPy kernels inside
-``groupBy(asset, chunk).applyInPandas``: every chunk of about a million rows
-arrives with enough preceding context rows (``warmup``) that the influence of
-the state before the context has decayed below double precision
-(``exp(-40)``).  The first chunk of an asset starts at the asset's first row,
-so the seeding rules are applied exactly there.  Linear recurrences
-``s[k] = a[k] * s[k-1] + b[k]`` use a vectorised log-depth prefix scan.
+expresses it.  The indicators run as NumPy kernels per (asset, chunk): every
+chunk of about a million rows arrives with enough preceding context rows
+(``warmup``) that the influence of the state before the context has decayed
+below double precision (``exp(-40)``).  The first chunk of an asset starts at
+the asset's first row, so the seeding rules are applied exactly there.
+
+RSI, ADX and the back-filled RSI are ratios of smoothed values.  In a long
+quiet spell numerator and denominator fade alike, so their ratio never forgets.
+These indicators name their smoothed values as ``states``, and every chunk
+starts from their exact values at its first row (see ``carry``).
+
+Linear recurrences ``s[k] = a[k] * s[k-1] + b[k]`` use a vectorised log-depth
+prefix scan.
 
 Definitions (index k counts an asset's rows from 0 in time order):
 
@@ -36,6 +42,7 @@ from typing import Callable
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barlab.functions.shipping import ship_with_tasks
@@ -44,6 +51,7 @@ from barlab.operators.series import PART
 ship_with_tasks(__name__)
 
 DECAY_LOG = 40.0
+ROW = "series_row"
 
 
 def affine_scan(a: np.ndarray, b: np.ndarray, s0: float = 0.0) -> np.ndarray:
@@ -84,22 +92,31 @@ def _warm(keep: float, stages: int = 1) -> int:
     return int(math.ceil(stages * DECAY_LOG / -math.log(keep)))
 
 
-def rsi(close: np.ndarray, n: int) -> np.ndarray:
-    m = len(close)
-    out = _nan(m)
-    if m <= n:
-        return out
-    d = np.diff(close, prepend=np.nan)
-    gain = np.where(d > 0, d, 0.0)
-    loss = np.where(d < 0, -d, 0.0)
-    gain[0] = loss[0] = np.nan
-    g = _smooth_from(gain, 1 - 1 / n, 1 / n, n, float(np.mean(gain[1 : n + 1])))
-    lo = _smooth_from(loss, 1 - 1 / n, 1 / n, n, float(np.mean(loss[1 : n + 1])))
-    tot = g + lo
+def wilder_steps(x: np.ndarray, k: np.ndarray, n: int, seeded: int) -> tuple:
+    """Factors and terms of a Wilder-smoothed value: up to row ``seeded`` it adds
+    up ``x / n``, afterwards it is smoothed.  Missing inputs leave it unchanged."""
+    known = np.isfinite(x) & (k > 0)
+    return np.where(known & (k > seeded), 1 - 1 / n, 1.0), np.where(known, x, 0.0) / n
+
+
+def gains_and_losses(close: np.ndarray) -> tuple:
+    change = np.diff(close, prepend=np.nan)
+    return np.where(change > 0, change, 0.0), np.where(change < 0, -change, 0.0)
+
+
+def rsi_steps(a: dict, k: np.ndarray, n: int) -> list:
+    return [wilder_steps(x, k, n, n) for x in gains_and_losses(a["close"])]
+
+
+def rsi_values(k: np.ndarray, states: list, n: int) -> np.ndarray:
+    gain, loss = states
+    total = gain + loss
     with np.errstate(invalid="ignore", divide="ignore"):
-        out = np.where(tot == 0, 0.0, 100 * g / tot)
-    out[:n] = np.nan
-    return out
+        return np.where(k < n, np.nan, np.where(total == 0, 0.0, 100 * gain / total))
+
+
+def rsi(close: np.ndarray, n: int) -> np.ndarray:
+    return rsi_spec(n).compute({"close": close})[0]
 
 
 def ema(x: np.ndarray, n: int) -> np.ndarray:
@@ -129,38 +146,41 @@ def macd(close: np.ndarray, fast: int = 12, slow: int = 26, signal: int = 9):
     return line, sig, line - sig
 
 
-def adx(high: np.ndarray, low: np.ndarray, close: np.ndarray, n: int = 14) -> np.ndarray:
-    m = len(close)
-    out = _nan(m)
-    if m < 2 * n:
-        return out
-    hp, lp, cp = (np.concatenate([[np.nan], v[:-1]]) for v in (high, low, close))
-    tr = np.fmax(np.fmax(high - low, np.abs(high - cp)), np.abs(low - cp))
-    tr[0] = np.nan
-    up = high - hp
-    dn = lp - low
-    pdm = np.where((up > dn) & (up > 0), up, 0.0)
-    mdm = np.where((dn > up) & (dn > 0), dn, 0.0)
-    pdm[0] = mdm[0] = np.nan
-    keep = 1 - 1 / n
+def adx_steps(a: dict, k: np.ndarray, n: int) -> list:
+    """True range and upward and downward movement."""
+    high, low = a["high"], a["low"]
+    hp, lp, cp = (np.concatenate([[np.nan], v[:-1]]) for v in (high, low, a["close"]))
+    true_range = np.fmax(np.fmax(high - low, np.abs(high - cp)), np.abs(low - cp))
+    up, down = high - hp, lp - low
+    plus = np.where((up > down) & (up > 0), up, 0.0)
+    minus = np.where((down > up) & (down > 0), down, 0.0)
+    return [wilder_steps(x, k, n, n - 1) for x in (true_range, plus, minus)]
 
-    def smooth(x):
-        seed = float(np.nansum(x[1:n])) / n
-        return _smooth_from(x, keep, 1 / n, n - 1, seed)
 
-    s_tr, s_p, s_m = smooth(tr), smooth(pdm), smooth(mdm)
+def adx_values(k: np.ndarray, states: list, n: int) -> np.ndarray:
+    true_range, plus, minus = states
+    if len(k) == 0 or k[-1] < 2 * n - 1:
+        return _nan(len(k))
     with np.errstate(invalid="ignore", divide="ignore"):
-        p = np.where(s_tr != 0, s_p / s_tr, np.nan)
-        q = np.where(s_tr != 0, s_m / s_tr, np.nan)
-        tot = p + q
-        dx = np.where(tot == 0, 0.0, 100 * np.abs(p - q) / tot)
-    dx[:n] = np.nan
-    seed = np.nanmean(dx[n : 2 * n]) if np.isfinite(dx[n : 2 * n]).any() else np.nan
-    out = _smooth_from(dx, keep, 1 / n, 2 * n - 1, float(seed))
-    out[~np.isfinite(dx) & (np.arange(m) >= 2 * n - 1)] = np.nan
+        p = np.where(true_range != 0, plus / true_range, np.nan)
+        q = np.where(true_range != 0, minus / true_range, np.nan)
+        total = p + q
+        dx = np.where(total == 0, 0.0, 100 * np.abs(p - q) / total)
+    dx[k < n] = np.nan
+    start = max(2 * n - 1 - int(k[0]), 0)
+    seeds = dx[max(start - n + 1, 0) : start + 1]
+    seeds = seeds[np.isfinite(seeds)]
+    # Rows before a later chunk's own ones only warm up: any seed fades there.
+    seed = float(np.mean(seeds)) if len(seeds) else (0.0 if k[0] else np.nan)
+    out = _smooth_from(dx, 1 - 1 / n, 1 / n, start, seed)
+    out[~np.isfinite(dx)] = np.nan
     return out
 
 
+def adx(high: np.ndarray, low: np.ndarray, close: np.ndarray, n: int = 14) -> np.ndarray:
+    return adx_spec(n).compute({"high": high, "low": low, "close": close})[0]
+
+
 def dema(x: np.ndarray, n: int) -> np.ndarray:
     m = len(x)
     out = _nan(m)
@@ -206,25 +226,29 @@ def ewm_mean(x: np.ndarray, n: int) -> np.ndarray:
     return out
 
 
-def rsi_backfilled(close: np.ndarray, n: int = 14) -> np.ndarray:
-    m = len(close)
-    out = _nan(m)
-    if m < n + 2:
-        return out
-    d = np.diff(close[: n + 2])
-    up0 = d[d > 0].sum() / n
-    down0 = -d[d < 0].sum() / n
-    c = np.diff(close, prepend=np.nan)
-    gain = np.where(c > 0, c, 0.0)
-    loss = np.where(c < 0, -c, 0.0)
-    keep, g = (n - 1) / n, 1 / n
-    u = _smooth_from(gain, keep, g, n - 1, up0)
-    dd = _smooth_from(loss, keep, g, n - 1, down0)
-    u[: n - 1] = up0
-    dd[: n - 1] = down0
+def rsi_backfilled_steps(a: dict, k: np.ndarray, n: int) -> list:
+    """As for ``rsi``, but the seed at row n - 1 already holds the changes up to
+    row n + 1, so the changes of rows n and n + 1 count twice; up to there each
+    change is added with the weight it has at row n + 1."""
+    keep = 1 - 1 / n
+    weight = np.where(k <= n + 1, keep * keep, 1.0) + np.where(k == n, keep, 0.0) + np.where(k == n + 1, 1.0, 0.0)
+    return [wilder_steps(x * weight, k, n, n + 1) for x in gains_and_losses(a["close"])]
+
+
+def rsi_backfilled_values(a: dict, k: np.ndarray, states: list, n: int) -> np.ndarray:
+    if len(k) == 0 or k[-1] < n + 1:
+        return _nan(len(k))
+    up, down = (s.copy() for s in states)
+    if k[0] == 0:
+        for state, x in zip((up, down), gains_and_losses(a["close"])):
+            state[:n] = x[1 : n + 2].sum() / n
+            state[n] = (1 - 1 / n) * state[n - 1] + x[n] / n
     with np.errstate(invalid="ignore", divide="ignore"):
-        out = np.where(dd == 0, np.where(u > 0, 100.0, np.nan), 100 - 100 / (1 + u / dd))
-    return out
+        return np.where(down == 0, np.where(up > 0, 100.0, np.nan), 100 - 100 / (1 + up / down))
+
+
+def rsi_backfilled(close: np.ndarray, n: int = 14) -> np.ndarray:
+    return rsi_backfilled_spec(n).compute({"close": close})[0]
 
 
 def hilbert_trendline(price: np.ndarray) -> np.ndarray:
@@ -285,16 +309,41 @@ def hilbert_trendline(price: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Indicator:
-    """One kernel: output column names, input columns, context it needs."""
+    """One kernel: output column names, input columns, context it needs.
+
+    With ``states``, ``steps(arrays, k)`` gives the factors and terms of each
+    state's recurrence for the rows numbered ``k`` in their asset, and ``values``
+    is also given ``k`` and the states after every row."""
 
     names: tuple
     inputs: tuple
     warmup: int
-    compute: Callable = field(compare=False)
+    values: Callable = field(compare=False)
+    states: tuple = ()
+    steps: Callable | None = field(default=None, compare=False)
+
+    def run(self, arrays: dict, k: np.ndarray, start=None) -> tuple:
+        """Output columns and states.  ``start`` holds the states after the
+        first row, if that isn't the asset's first."""
+        if not self.states:
+            return self.values(arrays), []
+        states = []
+        for i, (factor, term) in enumerate(self.steps(arrays, k)):
+            if start is not None and len(k):
+                factor[0], term[0] = 0.0, start[i]
+            states.append(affine_scan(factor, term))
+        return self.values(arrays, k, states), states
+
+    def compute(self, arrays: dict) -> list:
+        """Output columns for a whole series."""
+        return self.run(arrays, np.arange(len(arrays[self.inputs[0]])))[0]
 
 
 def rsi_spec(n: int) -> Indicator:
-    return Indicator((f"rsi_{n}",), ("close",), n + _warm(1 - 1 / n), lambda a: [rsi(a["close"], n)])
+    return Indicator(
+        (f"rsi_{n}",), ("close",), 1, lambda a, k, s: [rsi_values(k, s, n)],
+        (f"rsi_{n}_gain", f"rsi_{n}_loss"), lambda a, k: rsi_steps(a, k, n),
+    )
 
 
 def ema_spec(n: int = 30) -> Indicator:
@@ -309,8 +358,8 @@ def macd_spec() -> Indicator:
 
 def adx_spec(n: int = 14) -> Indicator:
     return Indicator(
-        ("adx",), ("high", "low", "close"), 2 * n + _warm(1 - 1 / n, 2),
-        lambda a: [adx(a["high"], a["low"], a["close"], n)],
+        ("adx",), ("high", "low", "close"), 2 * n + _warm(1 - 1 / n), lambda a, k, s: [adx_values(k, s, n)],
+        ("adx_range", "adx_up", "adx_down"), lambda a, k: adx_steps(a, k, n),
     )
 
 
@@ -329,7 +378,8 @@ def ewm_spec(n: int) -> Indicator:
 
 def rsi_backfilled_spec(n: int = 14) -> Indicator:
     return Indicator(
-        (f"rsi_backfilled_{n}",), ("close",), n + 2 + _warm((n - 1) / n), lambda a: [rsi_backfilled(a["close"], n)]
+        (f"rsi_backfilled_{n}",), ("close",), 1, lambda a, k, s: [rsi_backfilled_values(a, k, s, n)],
+        (f"rsi_backfilled_{n}_up", f"rsi_backfilled_{n}_down"), lambda a, k: rsi_backfilled_steps(a, k, n),
     )
 
 
@@ -341,27 +391,50 @@ def context_rows(specs) -> int:
     return max([s.warmup for s in specs] + [0])
 
 
-def apply_indicators(rows: DataFrame, specs, key: str = "asset_id", order: str = "ts") -> DataFrame:
+def state_names(specs) -> list:
+    return [name for s in specs for name in s.states]
+
+
+def series_arrays(pdf: pd.DataFrame, specs) -> dict:
+    return {c: pdf[c].to_numpy(dtype=float, na_value=np.nan) for c in sorted({c for s in specs for c in s.inputs})}
+
+
+def apply_indicators(rows: DataFrame, specs, starts: DataFrame | None = None, keep_states: bool = False, key: str = "asset_id", order: str = "ts") -> DataFrame:
     """Run indicator kernels per (key, chunk) over rows from
-    ``series.chunk_rows`` (context copies included; drop them afterwards)."""
+    ``series.chunk_rows`` (context copies included; drop them afterwards).
+
+    ``starts`` comes from ``carry.chunk_starts``.  ``keep_states`` adds each
+    row's number in its asset (``ROW``) and the states after it."""
     specs = list(specs)
     if not specs:
         return rows
-    inputs = sorted({c for s in specs for c in s.inputs})
     names = [n for s in specs for n in s.names]
-    schema = T.StructType(rows.schema.fields + [T.StructField(n, T.DoubleType(), True) for n in names])
+    kept = [T.StructField(ROW, T.LongType(), True)] + [T.StructField(n, T.DoubleType(), True) for n in state_names(specs)]
+    schema = T.StructType(rows.schema.fields + [T.StructField(n, T.DoubleType(), True) for n in names] + kept * keep_states)
     cols = rows.columns
 
-    def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
+    def kernel(pdf: pd.DataFrame, start: pd.DataFrame | None = None) -> pd.DataFrame:
         pdf = pdf.sort_values(order, kind="mergesort").reset_index(drop=True)
-        arrays = {c: pdf[c].to_numpy(dtype=float, na_value=np.nan) for c in inputs}
+        arrays = series_arrays(pdf, specs)
         out = pdf[cols].copy()
+        known = start is not None and len(start) > 0
+        k = np.arange(len(pdf)) + (int(start[ROW].iloc[0]) if known else 0)
+        before = list(start["states"].iloc[0]) if known else None
+        if keep_states:
+            out[ROW] = k
         for s in specs:
             with np.errstate(all="ignore"):
-                values = s.compute(arrays)
+                values, states = s.run(arrays, k, before)
+            before = before and before[len(s.states) :]
             for n, v in zip(s.names, values):
                 v = np.asarray(v, dtype=float)
                 out[n] = pd.Series(np.where(np.isfinite(v), v, np.nan)).astype("float64")
-        return out
-
-    return rows.groupBy(key, PART).applyInPandas(kernel, schema)
+            if keep_states:
+                out = out.assign(**dict(zip(s.states, states)))
+        return out[schema.names]
+
+    grouped = rows.groupBy(key, PART)
+    if starts is None:
+        return grouped.applyInPandas(lambda pdf: kernel(pdf), schema)
+    starts = starts.select(F.col(key).alias("_start_key"), F.col(PART).alias("_start_part"), ROW, "states")
+    return grouped.cogroup(starts.groupBy("_start_key", "_start_part")).applyInPandas(lambda pdf, start: kernel(pdf, start), schema)

@@ -92,8 +92,21 @@ def _chunk_window(layout: SeriesLayout):
     return Window.partitionBy(layout.key, PART).orderBy(layout.order)
 
 
-def chunk_rows(df: DataFrame, before: int, after: int = 0, layout: SeriesLayout = DEFAULT_LAYOUT):
-    """Cut unique-key rows into chunks with context copies.
+def _bucket_targets(before: int, after: int, layout: SeriesLayout) -> Column:
+    first = F.col("_bstart")
+    return F.explode(_targets(first, first + F.col("_bn") - 1, F.col(CHUNK), before, after, layout))
+
+
+def first_rows(df: DataFrame, before: int, after: int = 0, layout: SeriesLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """Per (key, chunk) of ``chunk_rows``: the index of its first ``row``,
+    context included."""
+    parts = layout_table(df, layout).withColumn(PART, _bucket_targets(before, after, layout))
+    return parts.groupBy(layout.key, PART).agg(F.min("_bstart").alias("row"))
+
+
+def chunk_rows(df: DataFrame, before: int, after: int = 0, layout: SeriesLayout = DEFAULT_LAYOUT, long_only: bool = False):
+    """Cut unique-key rows into chunks with context copies.  ``long_only``
+    leaves out keys that fit into one chunk.
 
     Returns ``(frame, window)``: ``frame`` has every input column plus the
     helpers, ``_idx`` and the flag ``_ctx`` (True on context copies), and is
@@ -102,12 +115,12 @@ def chunk_rows(df: DataFrame, before: int, after: int = 0, layout: SeriesLayout
     """
     k = layout.key
     buckets = layout_table(df, layout)
+    if long_only:
+        buckets = buckets.filter(F.col(LAST_CHUNK) > 0)
     rows = df.withColumn("_bucket", F.floor(F.col(layout.order) / layout.bucket_seconds).cast("long")).join(
         buckets, [k, "_bucket"], "inner"
     )
-    first = F.col("_bstart")
-    last = F.col("_bstart") + F.col("_bn") - 1
-    rows = rows.withColumn(PART, F.explode(_targets(first, last, F.col(CHUNK), before, after, layout)))
+    rows = rows.withColumn(PART, _bucket_targets(before, after, layout))
     rows = rows.withColumn(CTX, F.col(PART) != F.col(CHUNK))
     w = _chunk_window(layout)
     rows = rows.withColumn(

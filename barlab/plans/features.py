@@ -23,6 +23,7 @@ from barlab.operators import cross_section as X
 from barlab.operators import recursive as R
 from barlab.operators import series as S
 from barlab.operators import windows as Wn
+from barlab.operators.carry import chunk_starts
 from barlab.sources import schemas
 
 WINDOWS = (5, 15, 60)
@@ -176,9 +177,13 @@ def kernels_for(need):
     return list(specs.values())
 
 
-def asset_stage(frame: DataFrame, need, specs, layout: S.SeriesLayout, extra_asset=None, after: int = 0, keep_helpers: bool = False) -> DataFrame:
+def asset_stage(frame: DataFrame, need, specs, layout: S.SeriesLayout, extra_asset=None, after: int = 0, keep_helpers: bool = False, initial: DataFrame | None = None) -> DataFrame:
     """Row-wise columns, per-asset windows and recursive kernels (one shuffle
-    by asset and chunk)."""
+    by asset and chunk).
+
+    ``initial`` is given when ``frame`` continues stored series: it holds the
+    indicator states at the assets' first rows (see ``carry.chunk_starts``), and
+    the states after every row are returned too."""
     extra_asset = dict(extra_asset or {})
     rows_cols = _row_columns(need)
     if rows_cols:
@@ -189,7 +194,8 @@ def asset_stage(frame: DataFrame, need, specs, layout: S.SeriesLayout, extra_ass
         return S.with_row_index(frame, layout) if keep_helpers else frame
     before = max(61, R.context_rows(specs))
     rows, w = S.chunk_rows(frame, before=before, after=after, layout=layout)
-    rows = R.apply_indicators(rows, specs)
+    starts = chunk_starts(frame, specs, before, after, layout, initial)
+    rows = R.apply_indicators(rows, specs, starts, keep_states=initial is not None)
     for step in _asset_columns(need, w):
         if step:
             rows = rows.withColumns(step)

@@ -4,9 +4,12 @@ sequential re-implementations of their definitions."""
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from barlab.operators import recursive as R
+from barlab.operators.carry import chunk_starts
+from barlab.operators.series import SeriesLayout, chunk_rows, finish
 
 CLOSES = np.array([10, 11, 10, 12, 13, 12, 14, 15], dtype=float)
 
@@ -145,7 +148,7 @@ def test_hilbert_starts_at_63():
     assert np.isnan(out[:63]).all() and np.isfinite(out[63:]).all()
 
 
-@pytest.mark.parametrize("spec", [R.rsi_spec(5), R.kama_spec(5), R.dema_spec(5), R.macd_spec(), R.adx_spec()])
+@pytest.mark.parametrize("spec", [R.kama_spec(5), R.dema_spec(5), R.macd_spec(), R.adx_spec()])
 def test_warmup_makes_state_forgettable(spec):
     """Starting a kernel ``warmup`` rows early gives the same values as
     starting at the series start, which is what chunking relies on."""
@@ -158,3 +161,43 @@ def test_warmup_makes_state_forgettable(spec):
     for f, p in zip(full, part):
         tail_f, tail_p = f[cut + spec.warmup :], p[spec.warmup :]
         assert np.allclose(tail_f, tail_p, rtol=1e-9, atol=1e-9)
+
+
+def quiet_series():
+    """Made-up prices: they move, stand still for 3,000 rows, then move again."""
+    rng = np.random.default_rng(8)
+    moves = np.concatenate([rng.normal(size=900), np.zeros(3000), rng.normal(size=300)])
+    close = 500 + np.cumsum(moves)
+    reach = np.where(moves == 0, 0.0, 0.3)
+    return pd.DataFrame({"asset_id": 1, "ts": 60 * np.arange(len(close)), "close": close, "high": close + reach, "low": close - reach})
+
+
+def _smoothed_loop(x, n, start, seed):
+    out = [math.nan] * start + [seed]
+    for k in range(start + 1, len(x)):
+        out.append(out[-1] + (x[k] - out[-1]) / n)
+    return np.array(out)
+
+
+def test_ratios_survive_quiet_spells_in_small_chunks(spark):
+    series = quiet_series()
+    close = series["close"].to_numpy()
+    change = np.diff(close, prepend=close[0])
+    gain, loss = np.maximum(change, 0), np.maximum(-change, 0)
+    want = {}
+    for n in (5, 60):
+        g, l = (_smoothed_loop(x, n, n, x[1 : n + 1].mean()) for x in (gain, loss))
+        want[f"rsi_{n}"] = 100 * g / (g + l)
+    g, l = (_smoothed_loop(x, 14, 13, x[1:16].sum() / 14) for x in (gain, loss))
+    g[:13], l[:13] = g[13], l[13]
+    want["rsi_backfilled_14"] = 100 - 100 / (1 + g / l)
+    want["adx"] = _adx_loop(series["high"].to_numpy(), series["low"].to_numpy(), close, 14)
+
+    specs, layout = [R.rsi_spec(5), R.adx_spec(), R.rsi_spec(60), R.rsi_backfilled_spec()], SeriesLayout(bucket_seconds=1500, chunk_rows=97)
+    frame = spark.createDataFrame(series)
+    before = R.context_rows(specs)
+    rows, _ = chunk_rows(frame, before=before, layout=layout)
+    got = finish(R.apply_indicators(rows, specs, chunk_starts(frame, specs, before, layout=layout))).toPandas().sort_values("ts")
+    assert len(got) == len(series)
+    for name, values in want.items():
+        assert np.allclose(got[name], values, rtol=1e-8, atol=1e-8, equal_nan=True), name
