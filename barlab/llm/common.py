@@ -28,7 +28,7 @@ def stored(df: DataFrame) -> DataFrame:
     it back: later passes neither recompute it nor depend on the executors
     that made it."""
     path = shared_path(df.sparkSession, "table")
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
