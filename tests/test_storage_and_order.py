@@ -34,6 +34,29 @@ def test_feed_in_a_folder_gives_the_same_rows(spark, tmp_path):
     assert count(str(folder)) == count(data) > 0
 
 
+def test_feed_in_several_folders_gives_the_same_rows(spark, tmp_path):
+    data = copy_tables(tmp_path, "feed_bars")
+    bars = spark.read.parquet(f"{data}/feed_bars.parquet")
+    middle = bars.agg(F.median("group_num")).first()[0]
+    early, late = bars.filter(F.col("group_num") < middle), bars.filter(F.col("group_num") >= middle)
+    accepted = lambda path: sorted(r.row_id for r in feed.stream_ingest_bars(spark, str(path)).collect())
+    want = accepted(data)
+
+    early.repartition(3).write.parquet(str(tmp_path / "together/feed_bars_0.parquet"))
+    late.repartition(3).write.parquet(str(tmp_path / "together/feed_bars_1.parquet"))
+    assert accepted(tmp_path / "together") == want
+
+    early.repartition(3).write.parquet(str(tmp_path / "later/feed_bars_0.parquet"))
+    assert 0 < len(accepted(tmp_path / "later")) < len(want)
+    late.repartition(3).write.parquet(str(tmp_path / "later/feed_bars_1.parquet"))
+    assert accepted(tmp_path / "later") == want
+
+    early.repartition(3).write.parquet(str(tmp_path / "beside/feed_bars_0.parquet"))
+    late.coalesce(1).write.parquet(str(tmp_path / "single"))
+    shutil.copy(next((tmp_path / "single").glob("part-*.parquet")), tmp_path / "beside/feed_bars_1.parquet")
+    assert accepted(tmp_path / "beside") == want
+
+
 def test_late_bars_follow_file_order(spark, tmp_path):
     bars = spark.read.parquet(f"{sf_dir('sf0.001')}/train_bars.parquet").withColumn("at", F.monotonically_increasing_id())
     few = bars.count() // 10
