@@ -3,10 +3,10 @@ scaled character n-grams.
 
 A document is the set of its character 1-, 2- and 3-grams, hashed into 65,536
 buckets, some of which tell instead how many of its word pairs repeat one word
-and how many of its words are new to it.  Each indicator is scaled by the log ratio of its smoothed frequency
-in good and in bad documents; a hinge-loss linear model is then fitted by
-dual coordinate descent, and its margins are turned into probabilities by a
-logistic curve fitted on documents the model has not seen.
+and how varied its words are.  Each indicator is scaled by the log ratio of its
+smoothed frequency in good and in bad documents; a hinge-loss linear model is
+then fitted by dual coordinate descent, and its margins are turned into
+probabilities by a logistic curve fitted on documents the model has not seen.
 
 Only the fit uses a bounded sample (``max_labelled`` labelled documents, 8 KB
 each at most); every document is scored over its whole text.
@@ -31,8 +31,10 @@ ship_with_tasks(__name__)
 
 BUCKETS = 1 << 16
 CHUNK = 1 << 20
-# Steps in which the shares of repeated and of new words are told apart.
+# Steps in which the shares of repeated and of different words are told apart.
 LEVELS = 16
+# Words among which different ones are counted.
+STRETCH = 200
 MAX_LABELLED = 20_000
 ACCEPT_FROM = 0.3
 
@@ -46,6 +48,14 @@ class QualityModel(NamedTuple):
     offset: float
 
 
+def word_variety(words: list[str]) -> float:
+    """Share of different words in a stretch of ``STRETCH`` words, averaged over
+    the whole text.  The share in the text as a whole would fall with its
+    length.  The last stretch ends with the text and may overlap the one before."""
+    starts = [*range(0, len(words) - STRETCH, STRETCH), max(0, len(words) - STRETCH)]
+    return sum(len(set(words[i : i + STRETCH])) for i in starts) / (len(starts) * min(STRETCH, len(words)))
+
+
 def gram_flags(text: str | None) -> np.ndarray:
     """Which n-gram buckets occur in a text.  Long texts are read in
     overlapping chunks, so memory stays bounded."""
@@ -62,7 +72,7 @@ def gram_flags(text: str | None) -> np.ndarray:
     if len(words) > 1:
         repeated = sum(map(eq, words, islice(words, 1, None))) / (len(words) - 1)
         seen[int(repeated * (LEVELS - 1))] = True
-        seen[LEVELS + int(len(set(words)) / len(words) * (LEVELS - 1))] = True
+        seen[LEVELS + int(word_variety(words) * (LEVELS - 1))] = True
     return seen
 
 

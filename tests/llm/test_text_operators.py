@@ -155,6 +155,19 @@ def test_language_and_quality_on_held_out_documents(spark):
     assert (scored.quality == scored.predicted).mean() > 0.9
 
 
+def test_long_clean_texts_are_as_varied_and_good_as_short_ones(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    good = spark.read.parquet(f"{folder}/documents.parquet").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").filter("quality = 1").toPandas()
+    level = lambda text: int(np.flatnonzero(quality.gram_flags(text)[quality.LEVELS : 2 * quality.LEVELS])[0])
+    long = []
+    for _, texts in good.groupby("lang")["text"]:
+        words = " ".join(texts).split()
+        long.append(" ".join((words * (100_000 // len(words) + 1))[:100_000]))
+        assert level(long[-1]) >= np.median([level(t) for t in texts if len(t.split()) >= 200]) - 1
+    scores = documents(spark, long).select(quality.quality_score(F.col("text"), quality.model_from_folder(spark, folder))).collect()
+    assert min(r[0] for r in scores) >= quality.ACCEPT_FROM
+
+
 def test_classifiers_take_odd_texts_and_empty_training_data(spark):
     odd = documents(spark, ODD)
     none = language.learn_profiles(odd.limit(0).withColumn("lang", F.lit("en")))
