@@ -29,7 +29,7 @@ ship_with_tasks(__name__)
 CHUNK_BYTES = 1 << 16
 # Rows sent on together hold about this much payload.
 TOGETHER_BYTES = 8 << 20
-# Revisits are broadcast up to this many, about 100 MB.
+# Revisits are broadcast up to this many, about 200 MB.
 MOST_BROADCAST = 1_000_000
 RECORD_ID = "urn:barlab:page:"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -48,8 +48,8 @@ def with_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     rows = rows.withColumns({"size": F.length("payload").cast("long"), "sha1": F.sha1("payload")})
     digests = stored(rows.select("page_id", "size", "sha1").filter(F.col("page_id").isNotNull() & (F.col("size") >= min_bytes)))
     shared = digests.groupBy("sha1").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    later = stored(digests.join(shared, "sha1").filter("page_id > refers_to").select("page_id", "refers_to").distinct())
-    return rows.join(F.broadcast(later) if later.count() <= MOST_BROADCAST else later, "page_id", "left")
+    later = stored(digests.join(shared, "sha1").filter("page_id > refers_to").select("page_id", "sha1", "refers_to").distinct())
+    return rows.join(F.broadcast(later) if later.count() <= MOST_BROADCAST else later, ["page_id", "sha1"], "left")
 
 
 def record_head(page_id: int, url: str | None, size: int, sha1: str, refers_to: int | None, date: str) -> bytes:

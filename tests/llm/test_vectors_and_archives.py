@@ -72,6 +72,13 @@ def test_archives_return_every_payload(spark, tmp_path):
         assert i == 4 or b"".join(bytes(c.data) for c in own) == payload
 
 
+def test_every_payload_of_a_repeated_page_is_archived(spark, tmp_path):
+    table = spark.createDataFrame([(3, "", "<p>a</p>"), (7, "", "<p>a</p>"), (7, "", "<p>b</p>")], "page_id long, url string, html string")
+    chunks = warc.read_archives(warc.write_archives(warc.with_revisits(table), f"{tmp_path}/archives")).collect()
+    got = sorted((c.record_id.removeprefix(warc.RECORD_ID), c.record_type, bytes(c.data)) for c in chunks)
+    assert got == [("3", "response", b"<p>a</p>"), ("7", "response", b"<p>b</p>"), ("7", "revisit", b"")]
+
+
 def test_cut_archives_are_an_error():
     head = warc.record_head(1, None, 10, hashlib.sha1(b"").hexdigest(), None, "2024-01-01T00:00:00Z")
     try:
