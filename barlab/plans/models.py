@@ -249,6 +249,16 @@ def multi_output_linear(spark: SparkSession, data_dir: str, layout: SeriesLayout
 # ---------------------------------------------------------------- trees
 
 
+class AssetTrees(GBTRegressor):
+    """Boosted trees with at least one bin for every asset, as a category needs."""
+
+    def _fit(self, dataset: DataFrame):
+        if "asset_idx" in dataset.columns:
+            assets = dataset.schema["asset_idx"].metadata["ml_attr"]["vals"]
+            self.setMaxBins(max(self.getMaxBins(), len(assets)))
+        return super()._fit(dataset)
+
+
 def gbt_pipeline(inputs, rounds: int, depth: int = 3, step: float = 0.05, subsample: float = 1.0, seed: int = 55, validation: bool = False):
     """StringIndexer (asset as a category), mean imputation, assembler and a
     squared-error boosted-tree regressor."""
@@ -261,7 +271,7 @@ def gbt_pipeline(inputs, rounds: int, depth: int = 3, step: float = 0.05, subsam
     stages.append(Imputer(inputCols=numeric, outputCols=[f"{c}__imp" for c in numeric], strategy="mean"))
     stages.append(VectorAssembler(inputCols=vec_inputs, outputCol="features", handleInvalid="keep"))
     extra = {"validationIndicatorCol": "_is_valid", "validationTol": 0.0} if validation else {}
-    gbt = GBTRegressor(
+    gbt = AssetTrees(
         **extra,
         featuresCol="features",
         labelCol="target",

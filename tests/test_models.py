@@ -43,3 +43,9 @@ def test_ensemble_is_mean_of_folds(spark):
     assert len(folds.columns) == 5
     assert np.allclose(ens["prediction"], folds.mean(axis=1))
     assert (ens["prediction"] <= folds.max(axis=1) + 1e-12).all() and (ens["prediction"] >= folds.min(axis=1) - 1e-12).all()
+
+
+def test_boosted_trees_take_many_assets(spark):
+    bars = spark.range(2_000).select((F.col("id") % 100).alias("asset_id"), F.rand(1).alias("x"), (F.col("id") % 100 % 2).cast("double").alias("target"))
+    model = M.gbt_pipeline(["asset_id", "x"], rounds=1, step=1.0).fit(bars)
+    assert model.transform(bars).agg(F.max(F.abs(F.col("prediction") - F.col("target")))).first()[0] < 0.5
