@@ -4,12 +4,12 @@ Every word is scored by how often it follows its last words in all *other*
 documents, backing off to shorter contexts at a factor of 0.4 each; a document
 never vouches for itself.  Counts are over the whole corpus.
 
-The work is three joins of plain tables.  Documents are dealt into blocks, each
-of which lists its distinct n-grams with their counts, packed into one row for
-every part of the count table.  Those parts, split by n-gram hash, add up what
-all blocks list and return the totals, and the blocks look up each of their
-words in them.  A block lists even the commonest n-gram once, so no part of the
-count table is much larger than another.
+Spark deals out packed arrays, and NumPy counts, looks up and sums what is in
+them.  Documents are dealt into blocks, each of which lists its distinct n-grams
+with their counts, packed into one row for every part of the count table.  Those
+parts, split by n-gram hash, add up what all blocks list and return the totals,
+and the blocks look up each of their words in them.  A block lists even the
+commonest n-gram once, so no part of the count table is much larger than another.
 """
 
 from __future__ import annotations
