@@ -3,7 +3,9 @@
 A byte goes if it lies in a string of ``WINDOW`` bytes that also starts in a
 document with a smaller id.  That is a question about suffixes: which ones tie
 with another document's over that length?  Sorting all of them would take many
-times the space of the texts, so it is done in two steps.
+times the space of the texts, so it is done in steps.
+
+* Whole copies of earlier documents go at once.
 
 * Only suffixes at the positions of a difference cover are ranked first.  Any
   two places in any two texts are followed, within a period, by a sample at the same
@@ -21,6 +23,7 @@ where they are, in a table of blocks to which the answers are joined.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -40,7 +43,7 @@ WINDOW = 50
 # members.
 PERIOD, COVER = 21, (3, 6, 7, 12, 14)
 SAMPLE_BITS, WINDOW_BITS = 48, 64
-BLOCK_BYTES = 1 << 24
+BLOCK_BYTES = 1 << 23
 NO_ID = 2**63 - 1
 QUESTIONS = "block long, part int, n int, names binary, firsts binary, least long"
 ANSWERS = "block long, part int, n int, bits binary"
@@ -48,23 +51,29 @@ ANSWERS = "block long, part int, n int, bits binary"
 
 def text_blocks(documents: DataFrame) -> DataFrame:
     """Documents put together in blocks of about ``BLOCK_BYTES``: ``block``,
-    ``ids``, ``ends`` (where each text ends) and ``body``, all texts in UTF-8."""
+    ``ids``, two hashes of each text, ``ends`` (where each text ends) and ``body``,
+    all texts in UTF-8."""
 
     def join_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        number, ids, texts, size = TaskContext.get().partitionId() << 32, [], [], 0
+        number, rows, size = TaskContext.get().partitionId() << 32, [], 0
+
+        def block() -> pd.DataFrame:
+            ids, hashes, others, texts = zip(*rows)
+            return pd.DataFrame({"block": [number], "ids": [ids], "hashes": [hashes + others], "ends": [np.cumsum([len(t) for t in texts])], "body": [b"".join(texts)]})
+
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids.append(doc_id)
-                texts.append(text)
-                size += len(text)
+            for row in batch.itertuples(index=False, name=None):
+                rows.append(row)
+                size += len(row[-1])
                 if size >= BLOCK_BYTES:
-                    yield pd.DataFrame({"block": [number], "ids": [ids], "ends": [np.cumsum([len(t) for t in texts])], "body": [b"".join(texts)]})
-                    number, ids, texts, size = number + 1, [], [], 0
-        if ids:
-            yield pd.DataFrame({"block": [number], "ids": [ids], "ends": [np.cumsum([len(t) for t in texts])], "body": [b"".join(texts)]})
+                    yield block()
+                    number, rows, size = number + 1, [], 0
+        if rows:
+            yield block()
 
-    rows = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    return rows.mapInPandas(join_texts, "block long, ids array<long>, ends array<long>, body binary")
+    text = F.coalesce("text", F.lit(""))
+    rows = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), F.xxhash64(text).alias("hash"), F.xxhash64(F.lit(1), text).alias("other"), text.cast("binary").alias("text"))
+    return rows.mapInPandas(join_texts, "block long, ids array<long>, hashes array<long>, ends array<long>, body binary")
 
 
 class Groups(NamedTuple):
@@ -92,17 +101,21 @@ class Groups(NamedTuple):
 
 
 class Texts:
-    """The suffixes of a block of texts."""
+    """The suffixes of a block of texts, without those of ``copies``."""
 
-    def __init__(self, ids: np.ndarray, ends: np.ndarray, body: bytes):
-        self.ids, self.ends, self.size = np.asarray(ids, dtype=np.int64), np.asarray(ends, dtype=np.int64), len(body)
+    def __init__(self, ends: np.ndarray, body: bytes, copies: np.ndarray):
+        self.ends, self.size = np.asarray(ends, dtype=np.int64), len(body)
         self.text = np.frombuffer(body + bytes(8), dtype=np.uint8)
-        self.document = np.repeat(np.arange(len(ends), dtype=np.int32), np.diff(self.ends, prepend=0))
+        self.lengths = np.diff(self.ends, prepend=0)
+        self.sampled = ~copies
 
-    def fitting(self, wanted: np.ndarray, length: int) -> np.ndarray:
-        """The places marked in ``wanted`` with at least ``length`` bytes left."""
+    def fitting(self, wanted: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The places marked in ``wanted`` with at least ``length`` bytes left,
+        and the document of each."""
         at = np.flatnonzero(wanted)
-        return at[at + length <= self.ends[self.document[at]]]
+        document = np.repeat(np.arange(len(self.ends), dtype=np.int32), np.diff(np.searchsorted(at, self.ends), prepend=0))
+        fits = at + length <= self.ends[document]
+        return at[fits], document[fits]
 
     def names(self, at: np.ndarray, length: int, bits: int) -> np.ndarray:
         """A hash of the ``length`` bytes from every place in ``at`` on."""
@@ -115,22 +128,21 @@ class Texts:
         found *= np.uint64(0xD6E8FEB86659FD93)
         return (found ^ found >> np.uint64(32)) >> np.uint64(64 - bits)
 
-    def samples(self) -> tuple[np.ndarray, Groups]:
-        """The places of the difference cover, and their suffixes in groups."""
-        member = np.zeros(PERIOD, dtype=bool)
-        member[list(COVER)] = True
-        starts = (self.ends - np.diff(self.ends, prepend=0)).astype(np.int32)
-        at = self.fitting(member[(np.arange(self.size, dtype=np.int32) - starts[self.document]) % PERIOD], WINDOW - PERIOD + 1)
-        return at, Groups.of(self.names(at, WINDOW - PERIOD + 1, SAMPLE_BITS))
+    def samples(self) -> tuple[np.ndarray, np.ndarray, Groups]:
+        """The places of the difference cover, their documents, and their
+        suffixes in groups."""
+        member = np.isin(np.arange(PERIOD), COVER)
+        places = [np.resize(member, n) if sampled else np.zeros(n, dtype=bool) for n, sampled in zip(self.lengths, self.sampled)]
+        at, document = self.fitting(np.concatenate(places), WINDOW - PERIOD + 1)
+        return at, document, Groups.of(self.names(at, WINDOW - PERIOD + 1, SAMPLE_BITS))
 
-    def windows(self, tied: np.ndarray) -> tuple[np.ndarray, Groups]:
-        """The places followed by a ``tied`` sample, and their suffixes in groups."""
+    def windows(self, tied: np.ndarray) -> tuple[np.ndarray, np.ndarray, Groups]:
+        """The same for the places followed by a ``tied`` sample."""
         count = np.zeros(self.size + PERIOD + 1, dtype=np.int32)
         count[tied + 1] = 1
         np.cumsum(count, out=count)
-        count[self.size + 1 :] = count[self.size]
-        at = self.fitting(count[PERIOD : PERIOD + self.size] > count[: self.size], WINDOW)
-        return at, Groups.of(self.names(at, WINDOW, WINDOW_BITS))
+        at, document = self.fitting(count[PERIOD : PERIOD + self.size] > count[: self.size], WINDOW)
+        return at, document, Groups.of(self.names(at, WINDOW, WINDOW_BITS))
 
 
 def to_bytes(values: np.ndarray) -> bytes:
@@ -185,19 +197,40 @@ def starts_earlier(firsts: np.ndarray, groups: Groups) -> np.ndarray:
     return groups.spread(np.minimum.reduceat(firsts[groups.order], groups.starts)) < firsts
 
 
-def bits_of(answers: list, step: int) -> np.ndarray:
-    """A block's answers, in the order of its names."""
-    found = sorted((a["part"], a["n"], a["bits"]) for a in answers if a["step"] == step) if answers is not None else []
-    return np.concatenate([np.unpackbits(np.frombuffer(b, dtype=np.uint8), count=n) for _, n, b in found] or [np.empty(0, np.uint8)]).astype(bool)
+def lowest(values: np.ndarray, groups: Groups) -> np.ndarray:
+    return np.minimum.reduceat(values[groups.order], groups.starts) if len(values) else values
 
 
-def tied_windows(texts: Texts, answers: list) -> tuple[np.ndarray, Groups]:
-    at, groups = texts.samples()
-    return texts.windows(at[groups.spread(bits_of(answers, 0))])
+def later(ids: np.ndarray, groups: Groups, earlier_elsewhere: np.ndarray) -> np.ndarray:
+    """Whether a document with a smaller id has the same, in this block or,
+    by the answers, in another one."""
+    return groups.spread(earlier_elsewhere) | (groups.spread(lowest(ids, groups)) < ids)
 
 
-def lowest(values: np.ndarray, groups: Groups) -> np.ndarray:
-    return np.minimum.reduceat(values[groups.order], groups.starts) if len(values) else values
+class Block:
+    """A row of the table of texts, with the answers given so far."""
+
+    def __init__(self, row: tuple):
+        self.number, self.ids, self.row = row.block, np.asarray(row.ids, dtype=np.int64), row
+        self.hashed = [Groups.of(h) for h in np.split(np.asarray(row.hashes, dtype=np.int64).view(np.uint64), 2)]
+
+    def bits(self, step: int) -> np.ndarray:
+        """The answers of a step, in the order of the names asked about."""
+        found = sorted((a["part"], a["n"], a["bits"]) for a in self.row.answers if a["step"] == step)
+        return np.concatenate([np.unpackbits(np.frombuffer(b, dtype=np.uint8), count=n) for _, n, b in found] or [np.empty(0, np.uint8)]).astype(bool)
+
+    def texts(self) -> Texts:
+        """The texts, with whole copies of earlier ones marked: those for which
+        both hashes say so."""
+        answers = np.split(self.bits(0), [len(self.hashed[0].names)])
+        copies = np.logical_and(*(later(self.ids, groups, a) for groups, a in zip(self.hashed, answers)))
+        return Texts(self.row.ends, self.row.body, copies & (np.diff(self.row.ends, prepend=0) >= WINDOW))
+
+    def windows(self) -> tuple[Texts, np.ndarray, np.ndarray, Groups]:
+        texts = self.texts()
+        at, _, groups = texts.samples()
+        at, document, groups = texts.windows(at[groups.spread(self.bits(1))])
+        return texts, at, self.ids[document], groups
 
 
 def without_repeats(documents: DataFrame) -> DataFrame:
@@ -214,46 +247,50 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     parts = (documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES + 1
     blocks = write_buckets(text_blocks(documents), shared_path(spark, "texts"), ["block"], max(parts, int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
-    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, Texts, list]]:
-        for batch in batches:
-            for row in batch.itertuples():
-                yield row.block, Texts(row.ids, row.ends, row.body), getattr(row, "answers", None)
+    def each(batches: Iterator[pd.DataFrame]) -> Iterator[Block]:
+        return (Block(row) for batch in batches for row in batch.itertuples())
+
+    def ask_copies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for block in each(batches):
+            for i, groups in enumerate(block.hashed):
+                asked = questions(block.number, groups.names, lowest(block.ids, groups), 64, parts)
+                yield asked.assign(part=asked["part"] + i * parts)
 
     def ask_samples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for block, texts, _ in rows(batches):
-            at, groups = texts.samples()
-            document = texts.document[at]
+        for block in each(batches):
+            _, document, groups = block.texts().samples()
             several = lowest(document, groups) < -lowest(-document, groups)
-            yield questions(block, groups.names, several.astype(np.int64), SAMPLE_BITS, parts)
+            yield questions(block.number, groups.names, several.astype(np.int64), SAMPLE_BITS, parts)
 
     def ask_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for block, texts, answers in rows(batches):
-            at, groups = tied_windows(texts, answers)
-            yield questions(block, groups.names, lowest(texts.ids[texts.document[at]], groups), WINDOW_BITS, parts)
+        for block in each(batches):
+            _, _, ids, groups = block.windows()
+            yield questions(block.number, groups.names, lowest(ids, groups), WINDOW_BITS, parts)
 
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for _, texts, answers in rows(batches):
-            at, groups = tied_windows(texts, answers)
-            ids = texts.ids[texts.document[at]]
-            repeated = at[groups.spread(bits_of(answers, 1)) | (groups.spread(lowest(ids, groups)) < ids)]
+        for block in each(batches):
+            texts, at, ids, groups = block.windows()
+            repeated = at[later(ids, groups, block.bits(2))]
             depth = np.zeros(texts.size + 1, dtype=np.int32)
             depth[repeated] += 1
             depth[repeated + WINDOW] -= 1
-            gone = np.cumsum(depth[:-1]) > 0
+            gone = np.cumsum(depth, out=depth)[:-1] > 0
             found = []
-            for doc_id, start, end in zip(texts.ids, np.append(0, texts.ends), texts.ends):
-                edges = np.flatnonzero(np.diff(gone[start:end], prepend=False, append=False)).reshape(-1, 2)
-                found.append((doc_id, end - start, [{"start": a, "end": b} for a, b in edges.tolist()], texts.text[start:end][~gone[start:end]].tobytes()))
+            for doc_id, n, end, sampled in zip(block.ids, texts.lengths, texts.ends, texts.sampled):
+                out = gone[end - n : end] if sampled else np.ones(n, dtype=bool)
+                edges = np.flatnonzero(np.diff(out, prepend=False, append=False)).reshape(-1, 2)
+                found.append((doc_id, n, [{"start": a, "end": b} for a, b in edges.tolist()], texts.text[end - n : end][~out].tobytes()))
             yield pd.DataFrame(found, columns=["doc_id", "n_bytes", "spans", "kept"])
 
     def joined(*steps: DataFrame) -> DataFrame:
         answers = [a.select("block", F.struct(F.lit(i).alias("step"), "part", "n", "bits").alias("answer")) for i, a in enumerate(steps)]
-        gathered = (answers[0].union(answers[1]) if len(answers) > 1 else answers[0]).groupBy("block").agg(F.collect_list("answer").alias("answers"))
-        return blocks.join(gathered.hint("shuffle_hash"), "block", "left")
+        gathered = reduce(DataFrame.union, answers).groupBy("block").agg(F.collect_list("answer").alias("answers"))
+        return blocks.join(gathered.hint("shuffle_hash"), "block")
 
-    samples = answered(blocks.mapInPandas(ask_samples, QUESTIONS), in_several)
-    windows = answered(joined(samples).mapInPandas(ask_windows, QUESTIONS), starts_earlier)
-    found = joined(samples, windows).mapInPandas(remove, "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
+    copies = answered(blocks.select("block", "ids", "hashes").mapInPandas(ask_copies, QUESTIONS), starts_earlier)
+    samples = answered(joined(copies).mapInPandas(ask_samples, QUESTIONS), in_several)
+    windows = answered(joined(copies, samples).mapInPandas(ask_windows, QUESTIONS), starts_earlier)
+    found = joined(copies, samples, windows).mapInPandas(remove, "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
     return found.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
 
 
