@@ -136,7 +136,7 @@ def subtree_totals(tree: DataFrame, values: list[str]) -> DataFrame:
         removed.append(taken.select("node", "child", *((F.col(v) + F.col(c)).alias(v) for v, c in zip(values, child_extra))))
         moved = taken.select(F.col("child").alias("node"), F.col("above").alias("new_above"), *((F.col(v) + F.col(e) + F.col(c)).alias(f"new_{e}") for v, e, c in zip(values, extra, child_extra)))
         live = stored(raked.filter("NOT out").join(moved, "node", "left").select("node", F.coalesce("new_above", "above").alias("above"), "n_children", *values, *(F.coalesce(f"new_{e}", e).alias(e) for e in extra)))
-    known = totals.pop()
+    known = totals.pop() if totals else live.select("node", *values)
     while removed:
         back = removed.pop().alias("back").join(known.alias("known"), F.col("back.child") == F.col("known.node"))
         put_back = stored(back.select("back.node", *((F.col(f"back.{v}") + F.col(f"known.{v}")).alias(v) for v in values)))
