@@ -42,9 +42,9 @@ def purged_holdout(spark: SparkSession, data_dir: str, valid_share: float = 0.2,
 FOLD_SCHEMA = "fold int, asset_id long, ts long, role string"
 
 
-def group_folds(rows: DataFrame, n_splits: int = N_SPLITS, gap: int = 0, trim: int = 0, strict: bool = False) -> DataFrame:
+def group_folds(rows: DataFrame, n_splits: int = N_SPLITS, gap: int = 0, trim: int = 0, strict: bool = False, max_train_size: int | None = None) -> DataFrame:
     """Tag rows (with ts and asset_id) for purged group time-series folds
-    over UTC days.
+    over UTC days, with at most ``max_train_size`` training rows each, the latest.
 
     When the days cannot hold the folds (fewer than k + 1 days, or a gap
     that leaves a training range empty) the split has no rows; with
@@ -58,13 +58,14 @@ def group_folds(rows: DataFrame, n_splits: int = N_SPLITS, gap: int = 0, trim: i
         if strict:
             raise
         return rows.sparkSession.createDataFrame([], FOLD_SCHEMA)
-    return SP.tag_folds(pos, bounds, test_trim_rows=trim, day_start_of=starts)
+    return SP.tag_folds(pos, bounds, test_trim_rows=trim, day_start_of=starts, max_train_size=max_train_size)
 
 
-def group_time_series_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five expanding-window folds over calendar days."""
+def group_time_series_split(spark: SparkSession, data_dir: str, max_train_size: int | None = None) -> DataFrame:
+    """Five folds over calendar days, which train on all earlier rows or on
+    the last ``max_train_size`` of them."""
     rows = labelled_training_rows(spark, data_dir).select("asset_id", "ts")
-    return group_folds(rows).select("fold", "asset_id", "ts", "role")
+    return group_folds(rows, max_train_size=max_train_size).select("fold", "asset_id", "ts", "role")
 
 
 def purged_group_split(spark: SparkSession, data_dir: str) -> DataFrame:
