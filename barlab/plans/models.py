@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlab.operators import linear as LIN
+from barlab.operators.boosting import boost
 from barlab.operators import splits as SP
 from barlab.operators import stats
 from barlab.operators.series import DEFAULT_LAYOUT, SeriesLayout
@@ -259,7 +260,7 @@ class AssetTrees(GBTRegressor):
         return super()._fit(dataset)
 
 
-def gbt_pipeline(inputs, rounds: int, depth: int = 3, step: float = 0.05, subsample: float = 1.0, seed: int = 55, validation: bool = False):
+def gbt_pipeline(inputs, rounds: int, depth: int = 3, step: float = 0.05, subsample: float = 1.0, seed: int = 55):
     """StringIndexer (asset as a category), mean imputation, assembler and a
     squared-error boosted-tree regressor."""
     stages = []
@@ -270,9 +271,7 @@ def gbt_pipeline(inputs, rounds: int, depth: int = 3, step: float = 0.05, subsam
         vec_inputs = ["asset_idx"] + vec_inputs
     stages.append(Imputer(inputCols=numeric, outputCols=[f"{c}__imp" for c in numeric], strategy="mean"))
     stages.append(VectorAssembler(inputCols=vec_inputs, outputCol="features", handleInvalid="keep"))
-    extra = {"validationIndicatorCol": "_is_valid", "validationTol": 0.0} if validation else {}
     gbt = AssetTrees(
-        **extra,
         featuresCol="features",
         labelCol="target",
         predictionCol="prediction",
@@ -288,97 +287,48 @@ def gbt_pipeline(inputs, rounds: int, depth: int = 3, step: float = 0.05, subsam
     return Pipeline(stages=stages)
 
 
-def _holdout_gbt_parts(spark, data_dir, layout, max_rounds):
+CURVE_SCHEMA = "round int, train_rmse double, valid_rmse double, train_wcorr double, valid_wcorr double, is_best boolean"
+
+
+def train_gbt_holdout(spark: SparkSession, data_dir: str, layout: SeriesLayout = DEFAULT_LAYOUT, max_rounds: int = 1000, patience: int = 20) -> DataFrame:
+    """One boosted-tree model for all assets on 30 inputs, scored on the date
+    holdout per asset and pooled.  Training stops after ``patience`` rounds
+    without gain on the purged validation tail and keeps the best round.  Stores
+    the model, its inputs, its learning curve and the holdout predictions."""
     inputs = ["asset_id"] + HOLDOUT_INPUTS
     feats = labelled_features(spark, data_dir, inputs, layout)
-    train = feats.filter(F.col("ts") < HOLDOUT_TS)
-    test = feats.filter(F.col("ts") >= HOLDOUT_TS)
-    roles = _purged_fit(train).filter(F.col("role") != "purged").withColumn("_is_valid", F.col("role") == "valid")
-    return inputs, roles, test
-
-
-def train_gbt_holdout(spark: SparkSession, data_dir: str, layout: SeriesLayout = DEFAULT_LAYOUT, max_rounds: int = 1000) -> DataFrame:
-    """One boosted-tree model for all assets on 30 inputs, early-stopped on
-    the purged validation tail, scored on the date holdout per asset and
-    pooled.  Stores the model, its inputs and the holdout predictions."""
-    inputs, roles, test = _holdout_gbt_parts(spark, data_dir, layout, max_rounds)
-    if roles.filter(~F.col("_is_valid")).limit(1).count() == 0:
+    roles = _purged_fit(feats.filter(F.col("ts") < HOLDOUT_TS)).filter(F.col("role") != "purged")
+    if roles.filter("role = 'fit'").isEmpty():
         return spark.createDataFrame([], SCORE_SCHEMA)
-    model = gbt_pipeline(inputs, max_rounds, validation=True).fit(roles)
+    *steps, trees = gbt_pipeline(inputs, max_rounds).getStages()
+    prepare = Pipeline(stages=steps).fit(roles)
+    assets = read_assets(spark, data_dir)
+    rows = materialize(attach_weights(prepare.transform(roles).drop("weight"), assets).select("role", "asset_idx", "features", "target", "weight"))
+    gbt, scores = boost(rows, trees, max_rounds, patience)
     path = _model_dir(spark, data_dir, "gbt_holdout")
+    model = PipelineModel([*prepare.stages, gbt])
     model.write().overwrite().save(f"{path}/model")
     save_inputs(spark, path, inputs)
-    pred = model.transform(test).select("asset_id", "ts", "target", "prediction")
+    score_of = lambda role, name: F.max(F.when(F.col("role") == role, F.col(name)))
+    curve = scores.groupBy("round").agg(*(score_of(role, name).alias(f"{prefix}_{name}") for name in ("rmse", "wcorr") for role, prefix in (("fit", "train"), ("valid", "valid"))))
+    curve = curve.withColumn("is_best", F.col("round") == gbt.getNumTrees)
+    curve.select(*(c.split()[0] for c in CURVE_SCHEMA.split(", "))).coalesce(1).write.mode("overwrite").parquet(f"{path}/curve")
+    pred = model.transform(feats.filter(F.col("ts") >= HOLDOUT_TS)).select("asset_id", "ts", "target", "prediction")
     pred.write.mode("overwrite").parquet(f"{path}/holdout_predictions")
     stored = spark.read.parquet(f"{path}/holdout_predictions")
-    return score_per_asset(stored, read_assets(spark, data_dir))
-
-
-def learning_curve(spark: SparkSession, data_dir: str, layout: SeriesLayout = DEFAULT_LAYOUT, max_rounds: int = 1000) -> DataFrame:
-    """Train and validation error and weighted correlation after each
-    boosting round of the holdout model, with the best round flagged."""
-    inputs, roles, _ = _holdout_gbt_parts(spark, data_dir, layout, max_rounds)
-    if roles.filter(~F.col("_is_valid")).limit(1).count() == 0:
-        return spark.createDataFrame([], "round int, train_rmse double, valid_rmse double, train_wcorr double, valid_wcorr double, is_best boolean")
-    model = gbt_pipeline(inputs, max_rounds, validation=True).fit(roles)
-    gbt = model.stages[-1]
-    prepared = PipelineModel(model.stages[:-1]).transform(roles)
-    trees, weights = gbt.trees, gbt.treeWeights
-    frame = prepared.select("asset_id", "target", "role", "features")
-    for i, t in enumerate(trees):
-        frame = t.setFeaturesCol("features").setPredictionCol(f"_t{i}").transform(frame)
-    cum = []
-    acc = None
-    for i, wgt in enumerate(weights):
-        term = F.lit(float(wgt)) * F.col(f"_t{i}")
-        acc = term if acc is None else acc + term
-        cum.append(acc.alias(f"_p{i + 1}"))
-    frame = attach_weights(frame.select("asset_id", "target", "role", *cum), read_assets(spark, data_dir))
-    rows = []
-    for role in ("fit", "valid"):
-        part = frame.filter(F.col("role") == role)
-        aggs = [F.sqrt(F.avg((F.col(f"_p{r}") - F.col("target")) ** 2)).alias(f"rmse_{r}") for r in range(1, len(trees) + 1)]
-        rmse = part.agg(*aggs).first()
-        wc = _many_wcorr(part, [f"_p{r}" for r in range(1, len(trees) + 1)])
-        rows.append((role, rmse, wc))
-    fit_rmse, fit_wc = rows[0][1], rows[0][2]
-    val_rmse, val_wc = rows[1][1], rows[1][2]
-    out = []
-    best = None
-    for r in range(1, len(trees) + 1):
-        v = val_rmse[f"rmse_{r}"]
-        if v is not None and (best is None or v < best[1]):
-            best = (r, v)
-        out.append((r, fit_rmse[f"rmse_{r}"], v, fit_wc.get(f"_p{r}"), val_wc.get(f"_p{r}")))
-    return spark.createDataFrame(
-        [(r, a, b, c, d, best is not None and r == best[0]) for r, a, b, c, d in out],
-        "round int, train_rmse double, valid_rmse double, train_wcorr double, valid_wcorr double, is_best boolean",
-    )
+    return score_per_asset(stored, assets)
 
 
-def _many_wcorr(df: DataFrame, preds):
-    """Weighted correlation of several prediction columns with the target in
-    two aggregate passes (means, then centred moments)."""
-    ok = F.col("target").isNotNull() & F.col("weight").isNotNull()
-    base = df.filter(ok)
-    means = base.agg(
-        F.sum("weight").alias("_W"),
-        (F.sum(F.col("weight") * F.col("target")) / F.sum("weight")).alias("_mt"),
-        *[(F.sum(F.col("weight") * F.col(p)) / F.sum("weight")).alias(f"_m{p}") for p in preds],
-    ).first()
-    if means is None or means["_W"] is None:
-        return {}
-    dt = F.col("target") - F.lit(means["_mt"])
-    aggs = [F.sum(F.col("weight") * dt * dt).alias("_vt")]
-    for p in preds:
-        dp = F.col(p) - F.lit(means[f"_m{p}"])
-        aggs += [F.sum(F.col("weight") * dp * dt).alias(f"_c{p}"), F.sum(F.col("weight") * dp * dp).alias(f"_v{p}")]
-    m = base.agg(*aggs).first()
-    out = {}
-    for p in preds:
-        prod = (m[f"_v{p}"] or 0.0) * (m["_vt"] or 0.0)
-        out[p] = m[f"_c{p}"] / math.sqrt(prod) if prod > 0 else None
-    return out
+def learning_curve(spark: SparkSession, data_dir: str, layout: SeriesLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """Training and validation error and weighted correlation after each
+    boosting round of the stored holdout model, with the best round flagged.
+    The model is trained first if none is stored."""
+    path = f"{_model_dir(spark, data_dir, 'gbt_holdout')}/curve"
+    if not list_names(spark, f"{path}/_SUCCESS"):
+        train_gbt_holdout(spark, data_dir, layout)
+    if not list_names(spark, f"{path}/_SUCCESS"):  # too few rows to fit any
+        return spark.createDataFrame([], CURVE_SCHEMA)
+    return spark.read.schema(CURVE_SCHEMA).parquet(path)
 
 
 def _cv_gbt_models(spark, data_dir, layout, rounds=100, gap=GAP_DAYS, trim=TRIM_ROWS):
@@ -538,8 +488,11 @@ def train_gbt_per_asset(spark: SparkSession, data_dir: str, layout: SeriesLayout
 
 
 def load_asset_models(spark: SparkSession, data_dir: str):
-    """The stored per-asset models and their ordered inputs."""
+    """The stored per-asset models and their ordered inputs; none if no model
+    was stored yet."""
     path = _model_dir(spark, data_dir, "gbt_per_asset")
+    if not list_names(spark, f"{path}/inputs/_SUCCESS"):
+        return {}, []
     inputs = load_inputs(spark, path)
     models = {}
     for name in list_names(spark, f"{path}/asset_*"):
