@@ -30,7 +30,8 @@ Definitions (index k counts an asset's rows from 0 in time order):
 * KAMA(n): factor ``(er * (2/3 - 2/31) + 2/31) ** 2`` from the n-row
   efficiency ratio, started at close[n - 1].
 * Hilbert trendline: Ehlers' instantaneous trendline, the price averaged over
-  the dominant cycle period estimated by a Hilbert transform; from k = 63.
+  the dominant cycle period estimated by a Hilbert transform; from k = 63.  Its
+  recurrence is not linear, so an asset's chunks run in turn (see ``relay``).
 """
 
 from __future__ import annotations
@@ -251,30 +252,32 @@ def rsi_backfilled(close: np.ndarray, n: int = 14) -> np.ndarray:
     return rsi_backfilled_spec(n).compute({"close": close})[0]
 
 
-def hilbert_trendline(price: np.ndarray) -> np.ndarray:
-    """Ehlers' instantaneous trendline (Rocket Science for Traders, 2001)."""
-    m = len(price)
-    out = _nan(m)
-    p = [float(v) for v in price]
-    smooth = [0.0] * m
-    det = [0.0] * m
-    q1 = [0.0] * m
-    i1 = [0.0] * m
-    i2 = [0.0] * m
-    q2 = [0.0] * m
-    re = [0.0] * m
-    im = [0.0] * m
-    period = [0.0] * m
-    sp = [0.0] * m
-    itrend = [0.0] * m
+TREND_SERIES = 12
+TREND_MEMORY = 50
+
+
+def hilbert_trendline(price: np.ndarray, before: np.ndarray | None = None, row: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Ehlers' instantaneous trendline (Rocket Science for Traders, 2001).
+
+    Returns the trendline and what the next rows need to continue it: the last
+    ``TREND_MEMORY`` values of every series involved.  To continue, give that as
+    ``before``, and the number ``row`` of the first price in its asset."""
+    known = 0 if before is None else before.shape[1]
+    size, shift = known + len(price), row - known
+    series = np.zeros((TREND_SERIES, size))
+    if known:
+        series[:, :known] = before
+    series[0, known:] = price
+    out = _nan(size)
+    p, smooth, det, q1, i1, i2, q2, re, im, period, sp, itrend = all_series = series.tolist()
 
     def hil(s, k, adj):
         return (0.0962 * s[k] + 0.5769 * s[k - 2] - 0.5769 * s[k - 4] - 0.0962 * s[k - 6]) * adj
 
-    for k in range(m):
-        if k >= 3:
+    for k in range(known, size):
+        if k + shift >= 3:
             smooth[k] = (4 * p[k] + 3 * p[k - 1] + 2 * p[k - 2] + p[k - 3]) / 10
-        if k >= 6:
+        if k + shift >= 6:
             adj = 0.075 * period[k - 1] + 0.54
             det[k] = hil(smooth, k, adj)
             q1[k] = hil(det, k, adj)
@@ -302,9 +305,9 @@ def hilbert_trendline(price: np.ndarray) -> np.ndarray:
             itrend[k] = sum(p[lo : k + 1]) / (k + 1 - lo)
         else:
             itrend[k] = p[k]
-        if k >= 63:
+        if k + shift >= 63:
             out[k] = (4 * itrend[k] + 3 * itrend[k - 1] + 2 * itrend[k - 2] + itrend[k - 3]) / 10
-    return out
+    return out[known:], np.array(all_series)[:, -TREND_MEMORY:]
 
 
 @dataclass(frozen=True)
@@ -383,10 +386,6 @@ def rsi_backfilled_spec(n: int = 14) -> Indicator:
     )
 
 
-def hilbert_spec() -> Indicator:
-    return Indicator(("hilbert_trendline",), ("close",), 2_000, lambda a: [hilbert_trendline(a["close"])])
-
-
 def context_rows(specs) -> int:
     return max([s.warmup for s in specs] + [0])
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from barlab.functions import columns as C
 from barlab.operators import recursive as R
+from barlab.operators.relay import trendlines
 from barlab.operators import windows as Wn
 from barlab.operators.series import DEFAULT_LAYOUT, SeriesLayout
 from barlab.plans.features import WINDOWS, build_features
@@ -71,7 +72,7 @@ def kama(spark: SparkSession, data_dir: str, layout: SeriesLayout = DEFAULT_LAYO
 
 def hilbert_trendline(spark: SparkSession, data_dir: str, layout: SeriesLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Ehlers' instantaneous trendline of close; first value at row 63."""
-    return _kernel_job(spark, data_dir, [R.hilbert_spec()], layout)
+    return trendlines(_bars(spark, data_dir).select("asset_id", "ts", "close"), layout)
 
 
 def rolling_mean(spark: SparkSession, data_dir: str, layout: SeriesLayout = DEFAULT_LAYOUT) -> DataFrame:

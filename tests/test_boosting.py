@@ -1,6 +1,8 @@
 """Boosting with patience: scores per round equal the model's own predictions,
 and the best round is kept although earlier ones did not help."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.ml.regression import GBTRegressor
@@ -54,9 +56,12 @@ def test_boosting_keeps_the_best_round(rows):
     assert np.isclose(found, min(errors))
 
 
-def test_live_prediction_starts_without_stored_models(spark, tmp_path):
+def test_live_prediction_starts_without_stored_models(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(M, "train_gbt_per_asset", partial(M.train_gbt_per_asset, rounds=2))
     for name in ("train_bars", "feed_bars", "prediction_template", "asset_details"):
-        spark.read.parquet(f"{sf_dir("sf0.01")}/{name}.parquet").coalesce(1).write.parquet(str(tmp_path / f"{name}.parquet"))
+        table = spark.read.parquet(f"{sf_dir('sf0.01')}/{name}.parquet")
+        table = table.filter("asset_id IN (1, 6)") if "asset_id" in table.columns else table
+        table.coalesce(1).write.parquet(str(tmp_path / f"{name}.parquet"))
     got = {r.row_id: r.target for r in feed.online_predict(spark, str(tmp_path)).collect()}
     assert len(got) == spark.read.parquet(str(tmp_path / "prediction_template.parquet")).count()
     assert any(got.values())

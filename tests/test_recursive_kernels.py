@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from barlab.operators import recursive as R
+from barlab.operators import relay
 from barlab.operators.carry import chunk_starts
 from barlab.operators.series import SeriesLayout, chunk_rows, finish
 
@@ -144,7 +145,7 @@ def test_ewm_and_dema():
 def test_hilbert_starts_at_63():
     rng = np.random.default_rng(6)
     x = 100 + np.cumsum(rng.normal(size=200))
-    out = R.hilbert_trendline(x)
+    out, _ = R.hilbert_trendline(x)
     assert np.isnan(out[:63]).all() and np.isfinite(out[63:]).all()
 
 
@@ -201,3 +202,16 @@ def test_ratios_survive_quiet_spells_in_small_chunks(spark):
     assert len(got) == len(series)
     for name, values in want.items():
         assert np.allclose(got[name], values, rtol=1e-8, atol=1e-8, equal_nan=True), name
+
+
+def test_trendline_continues_exactly_after_a_quiet_spell(spark):
+    """Chunks shorter than the quiet spell give what an uncut run gives."""
+    prices = quiet_series()
+    table = spark.createDataFrame(pd.concat([prices, prices.head(900).assign(asset_id=2)])[["asset_id", "ts", "close"]])
+    got = relay.trendlines(table, SeriesLayout(chunk_rows=1000)).toPandas().sort_values("ts")
+    for asset, rows in ((1, len(prices)), (2, 900)):
+        want, _ = R.hilbert_trendline(prices["close"].to_numpy()[:rows])
+        assert np.array_equal(got[got["asset_id"] == asset]["hilbert_trendline"].to_numpy(), want, equal_nan=True)
+    whole, state = R.hilbert_trendline(prices["close"].to_numpy()[:30])
+    rest, _ = R.hilbert_trendline(prices["close"].to_numpy()[30:200], state, 30)
+    assert np.array_equal(np.append(whole, rest), R.hilbert_trendline(prices["close"].to_numpy()[:200])[0], equal_nan=True)
