@@ -117,7 +117,11 @@ def residual_target(
     Offsets are exact minutes.  The beta sums are running-sum differences
     over a time-range frame, so each row costs O(1) whatever the window.
     """
-    bars = _weighted(spark, data_dir)
+    return residual_of(_weighted(spark, data_dir), layout, horizon, delay, beta_minutes)
+
+
+def residual_of(bars: DataFrame, layout: SeriesLayout = DEFAULT_LAYOUT, horizon: int = 960, delay: int = 60, beta_minutes: int = 3750) -> DataFrame:
+    """``residual_target`` of any distinct bars with their asset's ``weight``."""
     step = 60
     ahead = horizon // step
     rows, w = S.chunk_rows(bars.select("asset_id", "ts", "close", "weight"), before=0, after=ahead, layout=layout)

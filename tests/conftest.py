@@ -12,7 +12,7 @@ import pytest
 from barlab.session import local_session
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
-TABLES = ["train_bars", "extra_bars", "feed_bars", "prediction_template", "asset_details", "feature_memo"]
+TABLES = ["train_bars", "extra_bars", "feed_bars", "prediction_template", "asset_details", "feature_memo", "stored_keys"]
 
 
 def sf_dir(scale: str) -> str:

@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from barlab.operators.series import SeriesLayout
-from barlab.plans import bars, features, refresh, store
+from barlab.plans import bars, features, live, refresh, store
 from barlab.sources import buckets, versioned
+from barlab.sources.tables import attach_weights, read_assets
+from barlab.streaming import feed
 from conftest import frames_equal, sf_dir
 
 
@@ -52,3 +54,24 @@ def test_refresh_equals_full_computation(spark, scale, chunk_rows):
     frames_equal(again.drop(columns="status"), want, ["asset_id", "ts"])
     assert set(again["status"]) == {"same"}
     frames_equal(store.load_feature_sets(spark, sf_dir(scale), ["shadow_features"]).toPandas(), shadows, ["asset_id", "ts"])
+
+
+def test_stored_bars_serve_all_features(spark):
+    got = store.stored_bar_features(spark, sf_dir("sf0.001")).toPandas()
+    merged = bars.merge_supplemental_bars(spark, sf_dir("sf0.001"))
+    weighted = attach_weights(merged, read_assets(spark, sf_dir("sf0.001")))
+    want = features.build_features(weighted, features.ALL_FEATURES).toPandas()
+    frames_equal(got, want, ["asset_id", "ts"])
+
+
+def test_extended_history_holds_every_bar_once(spark):
+    data = sf_dir("sf0.001")
+    got = live.extend_training_history(spark, data)
+    stored = bars.merge_supplemental_bars(spark, data).select("asset_id", "ts")
+    fed = spark.read.parquet(f"{data}/feed_bars.parquet").select("asset_id", "ts")
+    assert got.count() == got.select("asset_id", "ts").distinct().count() == stored.union(fed).distinct().count()
+    assert got.select("asset_id", "ts", "target").exceptAll(bars.merge_supplemental_bars(spark, data).select("asset_id", "ts", "target")).join(stored, ["asset_id", "ts"]).isEmpty()
+    accepted = feed.stream_ingest_bars(spark, data).select("asset_id", "ts")
+    late = got.filter("backfilled").select("asset_id", "ts")
+    assert late.join(accepted, ["asset_id", "ts"]).isEmpty() and late.count() == fed.distinct().join(accepted.union(stored), ["asset_id", "ts"], "left_anti").count()
+    assert not got.filter("source = 'live' AND target IS NOT NULL").isEmpty()
