@@ -12,6 +12,7 @@ per matrix row, and pieces already encoded are remembered.
 from __future__ import annotations
 
 import base64
+import hashlib
 import re
 from collections.abc import Iterator
 from itertools import chain, islice
@@ -31,8 +32,9 @@ ship_with_tasks(__name__)
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Characters split before their pieces are encoded together, pieces merged
-# together, and pieces remembered: these bound a task's memory.
-TEXT_CHARS, TOGETHER, REMEMBERED = 1_000_000, 4_000, 400_000
+# together, and bytes of words and pieces remembered, each with so many bytes of
+# its own: these bound a task's memory.
+TEXT_CHARS, TOGETHER, REMEMBERED, ENTRY = 1_000_000, 4_000, 100_000_000, 200
 # Pieces of more bytes than this are merged one by one.
 LONG = 256
 NO_PAIR = np.iinfo(np.int64).max
@@ -167,6 +169,7 @@ class TextEncoder:
         self.words_of = re.compile(r"(?<=\S) (?=\S)").split
         self.pieces: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
+        self.held = 0
 
     def learn_pieces(self, pieces: set[str]) -> None:
         by_width: dict[int, list[tuple[str, bytes]]] = {}
@@ -187,19 +190,31 @@ class TextEncoder:
                     self.pieces[piece] = ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.words) > REMEMBERED:
-            self.words = {}
-        if len(self.pieces) > REMEMBERED:
-            self.pieces = {}
+        if self.held > REMEMBERED:
+            self.words, self.pieces, self.held = {}, {}, 0
         split = [self.words_of(text) for text in texts]
         first = [self.pieces_of(words[0]) for words in split]
         spelled = {word: self.pieces_of(" " + word) for word in set().union(*(islice(words, 1, None) for words in split)) - self.words.keys()}
-        self.learn_pieces(set().union(*first, *spelled.values()) - self.pieces.keys())
+        new = set().union(*first, *spelled.values()) - self.pieces.keys()
+        self.learn_pieces(new)
+        self.held += sum(ENTRY + 5 * len(known) for known in chain(new, spelled))
         piece, word = self.pieces.__getitem__, self.words.__getitem__
         self.words.update((w, b"".join(map(piece, pieces))) for w, pieces in spelled.items())
         return [b"".join(chain(map(piece, pieces), map(word, islice(words, 1, None)))) for pieces, words in zip(first, split)]
 
 
+def encode_in_steps(encoder: TextEncoder, texts: pd.Series) -> Iterator[list[bytes]]:
+    """Token ids of the texts, in order, for about ``TEXT_CHARS`` at a time."""
+    waiting, chars = [], 0
+    for text in texts:
+        waiting.append(text or "")
+        chars += len(waiting[-1])
+        if chars > TEXT_CHARS:
+            yield encoder.encode(waiting)
+            waiting, chars = [], 0
+    yield encoder.encode(waiting)
+
+
 def encode(text: Column, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN) -> Column:
     """Token ids of a text as little-endian unsigned 32-bit integers.  Null
     and empty texts have none.  Strings of special tokens are ordinary text."""
@@ -208,29 +223,39 @@ def encode(text: Column, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN) -
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = TextEncoder(vocabulary, pattern)
         for texts in batches:
-            done, waiting, chars = [], [], 0
-            for text in texts:
-                waiting.append(text or "")
-                chars += len(waiting[-1])
-                if chars > TEXT_CHARS:
-                    done += encoder.encode(waiting)
-                    waiting, chars = [], 0
-            yield pd.Series(done + encoder.encode(waiting), dtype=object)
+            yield pd.Series(list(chain.from_iterable(encode_in_steps(encoder, texts))), dtype=object)
 
     return ids(text)
 
 
+def decoded(ids: bytes, vocabulary: Vocabulary) -> bytes:
+    return b"".join(map(vocabulary.tokens.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
+
+
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     """The bytes that token ids stand for; null for null."""
 
     @F.pandas_udf("binary")
     def raw(batches: pd.Series) -> pd.Series:
-        token = vocabulary.tokens.__getitem__
-        return pd.Series([None if b is None else b"".join(map(token, np.frombuffer(b, dtype="<u4").tolist())) for b in batches], dtype=object)
+        return pd.Series([None if b is None else decoded(b, vocabulary) for b in batches], dtype=object)
 
     return raw(ids)
 
 
+def round_trip(text: Column, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN) -> Column:
+    """What ``encode`` and ``decode`` give, as a number of tokens and digests, in
+    one pass that holds few texts' ids at a time."""
+
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digests(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder, sha = TextEncoder(vocabulary, pattern), lambda data: hashlib.sha256(data).hexdigest()
+        for texts in batches:
+            rows = [(len(ids) // 4, sha(ids), sha(decoded(ids, vocabulary))) for step in encode_in_steps(encoder, texts) for ids in step]
+            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return digests(text)
+
+
 def encode_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Encode every document and decode it again.
 
@@ -239,6 +264,4 @@ def encode_documents(spark: SparkSession, folder: str, tokenizers: str | None =
     bytes).  A null text counts as empty; repeated rows each get a row.
     """
     vocabulary = read_vocabulary(spark, tokenizer_file(RANKS_FILE, tokenizers))
-    encoded = read_table(spark, folder, "documents").select("doc_id", encode(F.col("text"), vocabulary).alias("ids"))
-    both = encoded.select("doc_id", "ids", decode(F.col("ids"), vocabulary).alias("decoded"))
-    return both.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    return read_table(spark, folder, "documents").select("doc_id", round_trip(F.col("text"), vocabulary).alias("found")).select("doc_id", "found.*")

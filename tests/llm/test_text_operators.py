@@ -2,6 +2,7 @@
 labels, with null, empty, long and repeated texts and clashing column names."""
 
 import base64
+import hashlib
 import math
 import os
 import random
@@ -182,3 +183,15 @@ def test_classifiers_take_odd_texts_and_empty_training_data(spark):
 @pytest.mark.parametrize("operator", [simhash.near_duplicate_groups, lines.without_repeated_lines, ngram_lm.score_texts, lambda d: packing.pack_table(d, tokenizer_file(packing.TOKENIZER_FILE))])
 def test_empty_tables_give_empty_results(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_round_trip_digests_agree_with_encoding_and_decoding(spark):
+    """Made-up texts, one of them of 10 MB, in a single pass."""
+    vocabulary = bpe.read_vocabulary(spark, tokenizer_file(bpe.RANKS_FILE))
+    texts = ["Über Maß\n\n  und 12 Ziel", "", None, "x" * 3000, " ".join(f"word{i % 90_000}" for i in range(1_000_000))]
+    table = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r["doc_id"]: r["found"] for r in table.select("doc_id", bpe.round_trip(F.col("text"), vocabulary).alias("found")).collect()}
+    ids = {r["doc_id"]: bytes(r["ids"]) for r in table.select("doc_id", bpe.encode(F.col("text"), vocabulary).alias("ids")).collect()}
+    for i, text in enumerate(texts):
+        assert got[i]["n_tokens"] == len(ids[i]) // 4 and got[i]["ids_sha256"] == hashlib.sha256(ids[i]).hexdigest()
+        assert got[i]["decoded_sha256"] == hashlib.sha256((text or "").encode()).hexdigest()
