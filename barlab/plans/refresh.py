@@ -91,23 +91,24 @@ def refresh_stored_features(spark: SparkSession, data_dir: str, layout: SeriesLa
     rows 'same'.  Other stored sets stay as they are."""
     bars_path, set_path = stored_bars_path(spark, data_dir), f"{store_dir(spark, data_dir)}/{SET}"
     marks = f"{store_dir(spark, data_dir)}/_bars_behind/{SET}"
-    known = versioned.state(spark, marks)
-    if known is None:
-        # The set was computed from the training bars alone.
+    if versioned.state(spark, set_path) is None:
         generate_feature_sets(spark, data_dir, sets=[built_in_set(SET, layout)])
+    stored_state = versioned.state(spark, set_path)
+    known = versioned.state(spark, marks)
+    mark = known and versioned.read(spark, marks, known).first()
+    if mark and mark["set_state"] == stored_state.number:
+        behind = versioned.state(spark, bars_path, mark["bars_state"])
+    else:  # not refreshed since it was computed from the training bars
         behind = store_training_bars(spark, data_dir)
-    else:
-        behind = versioned.state(spark, bars_path, versioned.read(spark, marks, known).first()["state"])
     now = merge_delivery(spark, data_dir)
-    stored_state = versioned.state(spark, set_path)
     stored = versioned.read(spark, set_path, stored_state)
     changed = materialize(changed_bars(spark, bars_path, behind, now))
     fresh = materialize(updated_features(stored, versioned.read(spark, bars_path, now), changed, layout))
     years = {str(r["year"]) for r in fresh.select(F.year(C.utc_day("ts")).alias("year")).distinct().collect()}
     kept = versioned.read(spark, set_path, stored_state, years).join(fresh.select(*KEYS), KEYS, "left_anti")
     refreshed = write_set(kept.unionByName(fresh), set_path, replace=False)
-    mark = spark.createDataFrame([("bars", now.number)], "about string, state int")
-    versioned.publish(mark, marks, "about", replace=True)
+    mark = spark.createDataFrame([(SET, refreshed.number, now.number)], "name string, set_state int, bars_state int")
+    versioned.publish(mark, marks, "name", replace=True)
 
     compared = fresh.alias("new").join(stored.withColumn("known", F.lit(True)).alias("old"), KEYS, "left")
     differs = moved(FS.VOLATILITY[0])

@@ -55,6 +55,11 @@ def test_refresh_equals_full_computation(spark, scale, chunk_rows):
     assert set(again["status"]) == {"same"}
     frames_equal(store.load_feature_sets(spark, sf_dir(scale), ["shadow_features"]).toPandas(), shadows, ["asset_id", "ts"])
 
+    # Computed anew from the training bars, the set needs the same refresh again.
+    store.generate_feature_sets(spark, sf_dir(scale), [refresh.SET], [store.built_in_set(refresh.SET, layout)])
+    anew = refresh.refresh_stored_features(spark, sf_dir(scale), layout).toPandas()
+    frames_equal(anew, got, ["asset_id", "ts"])
+
 
 def test_stored_bars_serve_all_features(spark):
     got = store.stored_bar_features(spark, sf_dir("sf0.001")).toPandas()
