@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import uuid
 
@@ -32,6 +33,14 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files of finished jobs now.  It does so once
+    the driver no longer holds their plans, which it only notices when it collects
+    garbage."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def id_remainder(doc_id: Column, modulus: int) -> Column:
     """crc32 of the id written as text, modulo ``modulus``: a stable way to
     hold documents out of training."""

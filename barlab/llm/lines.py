@@ -9,24 +9,24 @@ differ in words.  Pairs that pass these filters are verified on their texts, and
 of every match goes.
 
 Equal word sets are reduced to their first line beforehand.  In a large group
-of similar lines nearly all match the group's first one, so lines are compared
-with the first line of each shared word before any other pairs are formed.
+of similar lines nearly all match the group's first ones, so lines are compared
+with the first lines of each shared word before any other pairs are formed.
 """
 
 from __future__ import annotations
 
-import math
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-import xxhash
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlab.functions.shipping import ship_with_tasks
-from barlab.llm.common import read_table, stored
+from barlab.llm.common import free_shuffles, read_table, stored
+from barlab.llm.words import Words, hashed_words, mixed
 
 ship_with_tasks(__name__)
 
@@ -37,6 +37,11 @@ COUNTERS = 1 << 18
 # Small sides of joins are broadcast up to this many rows, at most 100 MB.
 MOST_BROADCAST = 1_000_000
 NO_ID = -(1 << 63)
+# Words are joined in so many slices, one after the other.
+SLICES = 4
+# A word's postings are dealt into so many shares, each with a first line of its
+# own, so that no task gets all lines of a very frequent word.
+SHARES = 8
 
 
 def if_small(table: DataFrame, rows: int) -> DataFrame:
@@ -51,48 +56,64 @@ def with_key(documents: DataFrame) -> DataFrame:
     return documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"), F.xxhash64("text").alias("content"), "text", F.struct("*").alias("row"))
 
 
-def word_counts(documents: DataFrame) -> np.ndarray:
-    """How often the words of each counter occur in all documents."""
+def word_ranks(documents: DataFrame) -> np.ndarray:
+    """The counters' order by how often their words occur in all documents."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(COUNTERS, dtype=np.int64)
         for batch in batches:
-            for text in batch["text"]:
-                words = Counter((text or "").split())
-                slots = np.fromiter(map(xxhash.xxh64_intdigest, words), dtype=np.uint64, count=len(words)) % COUNTERS
-                np.add.at(totals, slots, np.fromiter(words.values(), dtype=np.int64, count=len(words)))
+            for words in hashed_words(batch["text"].to_pylist()):
+                totals += np.bincount((words.hashes % COUNTERS).astype(np.int64), minlength=COUNTERS)
         used = np.flatnonzero(totals)
-        yield pd.DataFrame({"slot": used, "n": totals[used]})
+        yield pa.RecordBatch.from_pydict({"slot": used.astype(np.int32), "n": totals[used]})
 
     totals = np.zeros(COUNTERS, dtype=np.int64)
-    for slot, n in documents.select("text").mapInPandas(count, "slot int, n long").groupBy("slot").agg(F.sum("n")).collect():
+    for slot, n in documents.select("text").mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n")).collect():
         totals[slot] = n
-    return totals
-
-
-def prefix_size(words: int, similarity: float) -> int:
-    return words - math.ceil(similarity * words - 1e-9) + 1
+    ranks = np.empty(COUNTERS, dtype=np.int64)
+    ranks[np.argsort(totals, kind="stable")] = np.arange(COUNTERS)
+    return ranks
+
+
+def line_sets(words: Words, ranks: np.ndarray, similarity: float) -> tuple[np.ndarray, dict[str, pa.Array]]:
+    """The text of every line that has words, and the columns of ``word_sets``
+    that describe the line."""
+    new = (np.diff(words.line, prepend=-1) != 0) | (np.diff(words.text, prepend=-1) != 0)
+    row = np.cumsum(new) - 1
+    order = np.lexsort((words.hashes, row * COUNTERS + ranks[(words.hashes % COUNTERS).astype(np.int64)]))
+    hashes, row = words.hashes[order], row[order]
+    distinct = np.ones(len(row), dtype=bool)
+    distinct[1:] = (hashes[1:] != hashes[:-1]) | (row[1:] != row[:-1])
+    hashes, row = hashes[distinct], row[distinct]
+    sizes = np.bincount(row)
+    starts = np.cumsum(sizes) - sizes
+    prefixes = sizes - np.ceil(similarity * sizes - 1e-9).astype(np.int64) + 1
+    in_prefix = np.arange(len(row)) - starts[row] < prefixes[row]
+    sketches = np.bitwise_xor.reduceat(np.uint32(1) << (hashes >> np.uint64(59)).astype(np.uint32), starts)
+    return words.text[new], {
+        "line": pa.array(words.line[new].astype(np.int32)),
+        "key": pa.array(np.add.reduceat(mixed(hashes), starts).view(np.int64)),
+        "other": pa.array(np.add.reduceat(mixed(~hashes), starts).view(np.int64)),
+        "size": pa.array(sizes.astype(np.int32)),
+        "sketch": pa.array(sketches.view(np.int32)),
+        "prefix": pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(prefixes)).astype(np.int32)), pa.array(hashes[in_prefix].astype(np.uint32).view(np.int32))),
+    }
 
 
 def word_sets(documents: DataFrame, similarity: float) -> DataFrame:
     """Every line that has words: ``doc``, ``content``, ``line`` (from 0),
-    ``key`` (a 128-bit hash of its word set), ``size``, ``sketch`` (each word
-    flips one bit) and ``prefix``, short hashes of its rarest words."""
-    counts = word_counts(documents)
+    ``key`` and ``other`` (two hashes of its word set), ``size``, ``sketch`` (each
+    word flips one bit) and ``prefix``, short hashes of its rarest words."""
+    ranks = word_ranks(documents)
 
-    def lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for doc, content, text in zip(batch["doc"], batch["content"], batch["text"]):
-                for number, line in enumerate((text or "").split("\n")):
-                    words = sorted(set(line.split()))
-                    if words:
-                        hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), dtype=np.uint64, count=len(words))
-                        order = np.lexsort((hashes, counts[hashes % COUNTERS]))[: prefix_size(len(words), similarity)]
-                        rows.append((doc, content, number, xxhash.xxh128_digest("\n".join(words)), len(words), int(np.bitwise_xor.reduce(np.uint32(1) << (hashes >> np.uint64(59)).astype(np.uint32)).view(np.int32)), hashes[order].astype(np.uint32).view(np.int32)))
-            yield pd.DataFrame(rows, columns=["doc", "content", "line", "key", "size", "sketch", "prefix"])
+            for words in hashed_words(batch["text"].to_pylist()):
+                if len(words.hashes):
+                    text, columns = line_sets(words, ranks, similarity)
+                    yield pa.RecordBatch.from_pydict({"doc": batch["doc"].take(pa.array(text)), "content": batch["content"].take(pa.array(text))} | columns)
 
-    return with_key(documents).drop("row").mapInPandas(lines, "doc long, content long, line int, key binary, size int, sketch int, prefix array<int>")
+    return with_key(documents).drop("row").mapInArrow(lines, "doc long, content long, line int, key long, other long, size int, sketch int, prefix array<int>")
 
 
 def numbered(first: DataFrame) -> DataFrame:
@@ -138,26 +159,42 @@ def may_match(a: str, b: str, similarity: float) -> Column:
     return close & (left >= needed) & (differing <= size + other - 2 * needed)
 
 
+def in_slices(postings: DataFrame, pairs: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The ``pairs`` of lines with a common word, found for one slice of all
+    words after the other, so that only that slice's postings take up disk."""
+    found = []
+    for number in range(SLICES):
+        found.append(stored(pairs(postings.filter(F.pmod("word", F.lit(SLICES)) == number))))
+        free_shuffles(postings.sparkSession)
+    return reduce(DataFrame.union, found).distinct()
+
+
 def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``doc``, ``content`` and ``line`` of every line that matches an earlier
     one.  Lines are ordered by document id and position."""
     sets = stored(word_sets(documents, similarity))
-    first = sets.groupBy("key").agg(F.min(F.struct("doc", "content", "line")).alias("place"), *(F.first(c).alias(c) for c in ("size", "sketch", "prefix")))
+    first = sets.groupBy("key", "other").agg(F.min(F.struct("doc", "content", "line")).alias("place"), *(F.first(c).alias(c) for c in ("size", "sketch", "prefix")))
     first = numbered(first.select("place.*", "size", "sketch", "prefix"))
+    free_shuffles(documents.sparkSession)
     lines = first.select("id", "doc", "content", "line")
-    postings = first.select("id", "size", "sketch", F.posexplode("prefix").alias("at", "word"))
 
-    by_word = postings.repartition("word")
-    heads = by_word.groupBy("word").agg(F.min(F.struct("id", "size", "sketch", "at")).alias("head"))
-    to_head = by_word.alias("p").join(heads, "word").filter((F.col("p.id") > F.col("head.id")) & may_match("p", "head", similarity))
-    matched = verified(to_head.select(F.col("head.id").alias("earlier"), F.col("p.id").alias("later")).distinct(), lines, documents, similarity)
+    def with_heads(postings: DataFrame) -> DataFrame:
+        dealt = postings.withColumn("share", F.pmod("id", F.lit(SHARES))).repartition("word", "share")
+        heads = dealt.groupBy("word", "share").agg(F.min(F.struct("id", "size", "sketch", "at")).alias("head"))
+        near = dealt.alias("p").join(heads, ["word", "share"]).filter((F.col("p.id") > F.col("head.id")) & may_match("p", "head", similarity))
+        return near.select(F.col("head.id").alias("earlier"), F.col("p.id").alias("later")).distinct()
+
+    def with_others(postings: DataFrame) -> DataFrame:
+        near = (F.col("a.word") == F.col("b.word")) & (F.col("a.id") < F.col("b.until")) & may_match("a", "b", similarity)
+        return postings.alias("a").join(postings.alias("b"), near).select(F.col("a.id").alias("earlier"), F.col("b.id").alias("later")).distinct()
+
+    posted = F.posexplode("prefix").alias("at", "word")
+    matched = verified(in_slices(first.select("id", "size", "sketch", posted), with_heads), lines, documents, similarity)
 
     # Lines are still compared with those numbered below ``until``.
     is_open = F.when(F.col("later").isNull(), F.col("id")).otherwise(-1)
-    postings = first.join(matched, first["id"] == matched["later"], "left").select("id", "size", "sketch", is_open.alias("until"), F.posexplode("prefix").alias("at", "word"))
-    near = (F.col("a.word") == F.col("b.word")) & (F.col("a.id") < F.col("b.until")) & may_match("a", "b", similarity)
-    others = postings.alias("a").join(postings.alias("b"), near).select(F.col("a.id").alias("earlier"), F.col("b.id").alias("later")).distinct()
-    matched = matched.union(verified(others, lines, documents, similarity))
+    rest = stored(first.join(matched, first["id"] == matched["later"], "left").select("id", "size", "sketch", is_open.alias("until"), "prefix"))
+    matched = matched.union(verified(in_slices(rest.select("id", "size", "sketch", "until", posted), with_others), lines, documents, similarity))
 
     kept = lines.join(matched, lines["id"] == matched["later"], "left_anti").select("doc", "content", "line")
     return sets.select("doc", "content", "line").join(kept, ["doc", "content", "line"], "left_anti")
