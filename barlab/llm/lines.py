@@ -4,7 +4,7 @@ Two lines match if the Jaccard similarity of their word sets is at least 0.8.
 All matches are found by an exact set-similarity join.  A line's words are put
 in order of rarity; two matching lines must then share one of their first few
 words, their sizes must be close, and enough words must follow the shared one.
-Nor may 32-bit sketches of their word sets differ in more bits than the sets can
+Nor may 128-bit sketches of their word sets differ in more bits than the sets can
 differ in words.  Pairs that pass these filters are verified on their texts, and the later line
 of every match goes.
 
@@ -89,21 +89,24 @@ def line_sets(words: Words, ranks: np.ndarray, similarity: float) -> tuple[np.nd
     starts = np.cumsum(sizes) - sizes
     prefixes = sizes - np.ceil(similarity * sizes - 1e-9).astype(np.int64) + 1
     in_prefix = np.arange(len(row)) - starts[row] < prefixes[row]
-    sketches = np.bitwise_xor.reduceat(np.uint32(1) << (hashes >> np.uint64(59)).astype(np.uint32), starts)
+    half, bit = hashes >> np.uint64(63), np.uint64(1) << ((hashes >> np.uint64(57)) & np.uint64(63))
+    sketch = lambda wanted: pa.array(np.bitwise_xor.reduceat(np.where(half == wanted, bit, np.uint64(0)), starts).view(np.int64))
     return words.text[new], {
         "line": pa.array(words.line[new].astype(np.int32)),
         "key": pa.array(np.add.reduceat(mixed(hashes), starts).view(np.int64)),
         "other": pa.array(np.add.reduceat(mixed(~hashes), starts).view(np.int64)),
         "size": pa.array(sizes.astype(np.int32)),
-        "sketch": pa.array(sketches.view(np.int32)),
+        "left": sketch(0),
+        "right": sketch(1),
         "prefix": pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(prefixes)).astype(np.int32)), pa.array(hashes[in_prefix].astype(np.uint32).view(np.int32))),
     }
 
 
 def word_sets(documents: DataFrame, similarity: float) -> DataFrame:
     """Every line that has words: ``doc``, ``content``, ``line`` (from 0),
-    ``key`` and ``other`` (two hashes of its word set), ``size``, ``sketch`` (each
-    word flips one bit) and ``prefix``, short hashes of its rarest words."""
+    ``key`` and ``other`` (two hashes of its word set), ``size``, ``left`` and ``right``
+    (a sketch in which each word flips one bit) and ``prefix``, short hashes of its
+    rarest words."""
     ranks = word_ranks(documents)
 
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,7 +116,7 @@ def word_sets(documents: DataFrame, similarity: float) -> DataFrame:
                     text, columns = line_sets(words, ranks, similarity)
                     yield pa.RecordBatch.from_pydict({"doc": batch["doc"].take(pa.array(text)), "content": batch["content"].take(pa.array(text))} | columns)
 
-    return with_key(documents).drop("row").mapInArrow(lines, "doc long, content long, line int, key long, other long, size int, sketch int, prefix array<int>")
+    return with_key(documents).drop("row").mapInArrow(lines, "doc long, content long, line int, key long, other long, size int, left long, right long, prefix array<int>")
 
 
 def numbered(first: DataFrame) -> DataFrame:
@@ -143,6 +146,7 @@ def verified(pairs: DataFrame, lines: DataFrame, documents: DataFrame, similarit
 
     holders = with_key(documents).drop("row").join(if_small(wanted, wanted.agg(F.sum(F.size("lines"))).first()[0] or 0), ["doc", "content"])
     texts = stored(holders.select("text", "lines").mapInPandas(cut, "id long, text string").dropDuplicates(["id"]))
+    free_shuffles(documents.sparkSession)
     side = lambda name: texts.select(F.col("id").alias(name), F.col("text").alias(f"{name}_text"))
     return stored(pairs.join(side("earlier"), "earlier").join(side("later"), "later").filter(match("earlier_text", "later_text")).select("later").distinct())
 
@@ -154,8 +158,7 @@ def may_match(a: str, b: str, similarity: float) -> Column:
     needed = F.ceil(similarity / (1 + similarity) * (size + other) - 1e-9)
     close = F.least(size, other) >= similarity * F.greatest(size, other) - 1e-9
     left = F.least(size - F.col(f"{a}.at"), other - F.col(f"{b}.at"))
-    # bit_count widens its argument, which would repeat a sign bit.
-    differing = F.bit_count(F.col(f"{a}.sketch").bitwiseXOR(F.col(f"{b}.sketch")).cast("long").bitwiseAND(F.lit(0xFFFFFFFF)))
+    differing = sum(F.bit_count(F.col(f"{a}.{half}").bitwiseXOR(F.col(f"{b}.{half}"))) for half in ("left", "right"))
     return close & (left >= needed) & (differing <= size + other - 2 * needed)
 
 
@@ -173,14 +176,14 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> Data
     """``doc``, ``content`` and ``line`` of every line that matches an earlier
     one.  Lines are ordered by document id and position."""
     sets = stored(word_sets(documents, similarity))
-    first = sets.groupBy("key", "other").agg(F.min(F.struct("doc", "content", "line")).alias("place"), *(F.first(c).alias(c) for c in ("size", "sketch", "prefix")))
-    first = numbered(first.select("place.*", "size", "sketch", "prefix"))
+    first = sets.groupBy("key", "other").agg(F.min(F.struct("doc", "content", "line")).alias("place"), *(F.first(c).alias(c) for c in ("size", "left", "right", "prefix")))
+    first = numbered(first.select("place.*", "size", "left", "right", "prefix"))
     free_shuffles(documents.sparkSession)
     lines = first.select("id", "doc", "content", "line")
 
     def with_heads(postings: DataFrame) -> DataFrame:
         dealt = postings.withColumn("share", F.pmod("id", F.lit(SHARES))).repartition("word", "share")
-        heads = dealt.groupBy("word", "share").agg(F.min(F.struct("id", "size", "sketch", "at")).alias("head"))
+        heads = dealt.groupBy("word", "share").agg(F.min(F.struct("id", "size", "left", "right", "at")).alias("head"))
         near = dealt.alias("p").join(heads, ["word", "share"]).filter((F.col("p.id") > F.col("head.id")) & may_match("p", "head", similarity))
         return near.select(F.col("head.id").alias("earlier"), F.col("p.id").alias("later")).distinct()
 
@@ -189,12 +192,12 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> Data
         return postings.alias("a").join(postings.alias("b"), near).select(F.col("a.id").alias("earlier"), F.col("b.id").alias("later")).distinct()
 
     posted = F.posexplode("prefix").alias("at", "word")
-    matched = verified(in_slices(first.select("id", "size", "sketch", posted), with_heads), lines, documents, similarity)
+    matched = verified(in_slices(first.select("id", "size", "left", "right", posted), with_heads), lines, documents, similarity)
 
     # Lines are still compared with those numbered below ``until``.
     is_open = F.when(F.col("later").isNull(), F.col("id")).otherwise(-1)
-    rest = stored(first.join(matched, first["id"] == matched["later"], "left").select("id", "size", "sketch", is_open.alias("until"), "prefix"))
-    matched = matched.union(verified(in_slices(rest.select("id", "size", "sketch", "until", posted), with_others), lines, documents, similarity))
+    rest = stored(first.join(matched, first["id"] == matched["later"], "left").select("id", "size", "left", "right", is_open.alias("until"), "prefix"))
+    matched = matched.union(verified(in_slices(rest.select("id", "size", "left", "right", "until", posted), with_others), lines, documents, similarity))
 
     kept = lines.join(matched, lines["id"] == matched["later"], "left_anti").select("doc", "content", "line")
     return sets.select("doc", "content", "line").join(kept, ["doc", "content", "line"], "left_anti")
