@@ -49,3 +49,15 @@ def test_boosted_trees_take_many_assets(spark):
     bars = spark.range(2_000).select((F.col("id") % 100).alias("asset_id"), F.rand(1).alias("x"), (F.col("id") % 100 % 2).cast("double").alias("target"))
     model = M.gbt_pipeline(["asset_id", "x"], rounds=1, step=1.0).fit(bars)
     assert model.transform(bars).agg(F.max(F.abs(F.col("prediction") - F.col("target")))).first()[0] < 0.5
+
+
+def test_folds_are_read_without_moving_rows(spark):
+    rows = splits.labelled_training_rows(spark, sf_dir("sf0.01")).select("asset_id", "ts").checkpoint()
+    tagged, conditions = M._split_folds(rows, gap=1, trim=5)
+    assert "Exchange" not in tagged._jdf.queryExecution().executedPlan().toString()
+    columns = ["fold", "role", "asset_id", "ts"]
+    want = sorted(map(tuple, splits.group_folds(rows, gap=1, trim=5).select(columns).collect()))
+    assert want and sorted(map(tuple, tagged.select(columns).collect())) == want
+    for fold, pair in enumerate(conditions):
+        assert [rows.filter(c).count() for c in pair] == [sum(w[:2] == (fold, role) for w in want) for role in ("train", "test")]
+    assert M._split_folds(rows.limit(3), gap=1, trim=5)[0].count() == 0
