@@ -3,8 +3,9 @@ results as one chunk per asset, for windows, kernels, lookahead, gap filling
 and the rebuilt label."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from barlab.operators.series import SeriesLayout
+from barlab.operators.series import PART, SeriesLayout, chunk_rows
 from barlab.plans import correlations, feature_tables, indicators
 
 from conftest import frames_equal, sf_dir
@@ -39,3 +40,11 @@ def test_fill_gaps_small_chunks_match(spark):
     big = fill_gaps(bars, lo, hi).toPandas()
     small = fill_gaps(bars, lo, hi, 60, SeriesLayout(chunk_rows=13)).toPandas()
     frames_equal(small, big, ["asset_id", "ts"])
+
+
+def test_no_task_holds_a_long_series(spark):
+    """Made-up minutes of one asset; kernels load each part whole."""
+    rows = spark.range(250_000).select(F.lit(1).cast("long").alias("asset_id"), (60 * F.col("id")).alias("ts"))
+    parts, _ = chunk_rows(rows, before=5_000)
+    sizes = [r["count"] for r in parts.groupBy(PART).count().collect()]
+    assert len(sizes) == 3 and max(sizes) < 110_000
