@@ -18,13 +18,26 @@ from pyspark.sql import functions as F
 from barlab.functions.shipping import ship_with_tasks
 from barlab.operators import series as S
 from barlab.operators.recursive import TREND_SERIES, hilbert_trendline
-from barlab.operators.series import DEFAULT_LAYOUT, SeriesLayout
+from barlab.operators.series import SeriesLayout
 from barlab.session import materialize
 
 ship_with_tasks(__name__)
 
+# Chunks hold prices only, and every turn is a job, so they are larger than others.
+TURNS = SeriesLayout(chunk_rows=500_000)
+SLICE_ROWS = 20_000
 
-def trendlines(prices: DataFrame, layout: SeriesLayout = DEFAULT_LAYOUT) -> DataFrame:
+
+def trendline_in_slices(price: np.ndarray, before: np.ndarray | None = None, row: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """``hilbert_trendline`` with its working lists held for a slice at a time."""
+    values = []
+    for start in range(0, len(price), SLICE_ROWS):
+        found, before = hilbert_trendline(price[start : start + SLICE_ROWS], before, row + start)
+        values.append(found)
+    return np.concatenate(values), before
+
+
+def trendlines(prices: DataFrame, layout: SeriesLayout = TURNS) -> DataFrame:
     """``hilbert_trendline`` of ``close`` for every asset and time; missing
     prices give none for as long as the trendline looks back on them."""
     key, order = layout.key, layout.order
@@ -39,7 +52,7 @@ def trendlines(prices: DataFrame, layout: SeriesLayout = DEFAULT_LAYOUT) -> Data
             return pd.DataFrame({key: [], order: [], "hilbert_trendline": [], "state": pd.Series(dtype=object)})
         chunk = chunk.sort_values(order, kind="mergesort")
         before = np.asarray(earlier["state"].iloc[0]).reshape(TREND_SERIES, -1) if len(earlier) else None
-        values, after = hilbert_trendline(chunk["close"].to_numpy(dtype=float, na_value=np.nan), before, int(chunk[S.IDX].iloc[0]))
+        values, after = trendline_in_slices(chunk["close"].to_numpy(dtype=float, na_value=np.nan), before, int(chunk[S.IDX].iloc[0]))
         state = pd.Series([None] * (len(chunk) - 1) + [after.ravel().tolist()], index=chunk.index, dtype=object)
         return chunk[[key, order]].assign(hilbert_trendline=np.where(np.isfinite(values), values, np.nan), state=state)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from barlab.functions import columns as C
 from barlab.operators import recursive as R
-from barlab.operators.relay import trendlines
+from barlab.operators.relay import TURNS, trendlines
 from barlab.operators import windows as Wn
 from barlab.operators.series import DEFAULT_LAYOUT, SeriesLayout
 from barlab.plans.features import WINDOWS, build_features
@@ -70,7 +70,7 @@ def kama(spark: SparkSession, data_dir: str, layout: SeriesLayout = DEFAULT_LAYO
     return _kernel_job(spark, data_dir, [R.kama_spec(n) for n in WINDOWS], layout)
 
 
-def hilbert_trendline(spark: SparkSession, data_dir: str, layout: SeriesLayout = DEFAULT_LAYOUT) -> DataFrame:
+def hilbert_trendline(spark: SparkSession, data_dir: str, layout: SeriesLayout = TURNS) -> DataFrame:
     """Ehlers' instantaneous trendline of close; first value at row 63."""
     return trendlines(_bars(spark, data_dir).select("asset_id", "ts", "close"), layout)
 
