@@ -47,12 +47,14 @@ def trendlines(prices: DataFrame, layout: SeriesLayout = TURNS) -> DataFrame:
     rows = materialize(rows.join(turns, [key, S.PART]))
     schema = f"{key} long, {order} long, hilbert_trendline double, state array<double>"
 
+    row_index = S.IDX
+
     def run(chunk: pd.DataFrame, earlier: pd.DataFrame) -> pd.DataFrame:
         if chunk.empty:
             return pd.DataFrame({key: [], order: [], "hilbert_trendline": [], "state": pd.Series(dtype=object)})
         chunk = chunk.sort_values(order, kind="mergesort")
         before = np.asarray(earlier["state"].iloc[0]).reshape(TREND_SERIES, -1) if len(earlier) else None
-        values, after = trendline_in_slices(chunk["close"].to_numpy(dtype=float, na_value=np.nan), before, int(chunk[S.IDX].iloc[0]))
+        values, after = trendline_in_slices(chunk["close"].to_numpy(dtype=float, na_value=np.nan), before, int(chunk[row_index].iloc[0]))
         state = pd.Series([None] * (len(chunk) - 1) + [after.ravel().tolist()], index=chunk.index, dtype=object)
         return chunk[[key, order]].assign(hilbert_trendline=np.where(np.isfinite(values), values, np.nan), state=state)
 
