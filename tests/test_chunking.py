@@ -48,3 +48,9 @@ def test_no_task_holds_a_long_series(spark):
     parts, _ = chunk_rows(rows, before=5_000)
     sizes = [r["count"] for r in parts.groupBy(PART).count().collect()]
     assert len(sizes) == 3 and max(sizes) < 110_000
+
+
+def test_kernels_take_parts_without_copying_them(spark):
+    """Turning a part into a data frame copies every column of it several times."""
+    plan = indicators.kama(spark, sf_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapGroupsInArrow" in plan and "InPandas" not in plan
