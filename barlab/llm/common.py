@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import gc
 import os
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlab.functions.shipping import ship_with_tasks
-from barlab.session import checkpoint_root
+from barlab.session import free_shuffles, shared_path, stored
+
+__all__ = ["free_shuffles", "id_remainder", "read_table", "shared_path", "stored", "tokenizer_file"]
 
 ship_with_tasks(__name__)
 
@@ -19,28 +19,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def shared_path(spark: SparkSession, kind: str) -> str:
-    """A new path in the session's shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/{kind}-{uuid.uuid4().hex}"
-
-
-def stored(df: DataFrame) -> DataFrame:
-    """Write ``df`` once as Parquet to the shared checkpoint folder and read
-    it back: later passes neither recompute it nor depend on the executors
-    that made it."""
-    path = shared_path(df.sparkSession, "table")
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def free_shuffles(spark: SparkSession) -> None:
-    """Have Spark delete the shuffle files of finished jobs now.  It does so once
-    the driver no longer holds their plans, which it only notices when it collects
-    garbage."""
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
-
-
 def id_remainder(doc_id: Column, modulus: int) -> Column:
     """crc32 of the id written as text, modulo ``modulus``: a stable way to
     hold documents out of training."""
