@@ -67,3 +67,8 @@ def test_training_rows_are_stored_once(spark):
     before, _ = M._cv_frame(spark, sf_dir("sf0.001"), M.CV_INPUTS, M.DEFAULT_LAYOUT)
     plan = before._jdf.queryExecution().executedPlan().toString()
     assert "FileScan parquet" in plan and "ExistingRDD" not in plan
+
+
+def test_fits_get_a_part_per_core(spark):
+    rows = spark.range(1_000).repartition(64)
+    assert M.in_few_parts(rows).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
