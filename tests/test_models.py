@@ -63,7 +63,7 @@ def test_folds_are_read_without_moving_rows(spark):
     assert M._split_folds(rows.limit(3), gap=1, trim=5)[0].count() == 0
 
 
-def test_training_rows_are_stored_once(spark):
+def test_training_rows_are_stored_as_columns(spark):
     before, _ = M._cv_frame(spark, sf_dir("sf0.001"), M.CV_INPUTS, M.DEFAULT_LAYOUT)
     plan = before._jdf.queryExecution().executedPlan().toString()
     assert "FileScan parquet" in plan and "ExistingRDD" not in plan
