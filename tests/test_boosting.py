@@ -66,3 +66,12 @@ def test_live_prediction_starts_without_stored_models(spark, tmp_path, monkeypat
     assert len(got) == spark.read.parquet(str(tmp_path / "prediction_template.parquet")).count()
     assert any(got.values())
     assert {r.row_id: r.target for r in feed.online_predict(spark, str(tmp_path)).collect()} == got
+
+
+def test_many_rows_give_every_core_as_many_parts(spark, monkeypatch):
+    monkeypatch.setattr(M, "FIT_PART_ROWS", 100)
+    cores = spark.sparkContext.defaultParallelism
+    parts = lambda rows: M.in_few_parts(spark.range(rows, numPartitions=8 * cores)).rdd.getNumPartitions()
+    assert parts(50) == cores
+    assert parts(150 * cores) == 2 * cores
+    assert parts(100 * cores + 100) == 2 * cores
