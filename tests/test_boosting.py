@@ -75,3 +75,15 @@ def test_many_rows_give_every_core_as_many_parts(spark, monkeypatch):
     assert parts(50) == cores
     assert parts(150 * cores) == 2 * cores
     assert parts(100 * cores + 100) == 2 * cores
+
+
+def test_tuning_prepares_its_inputs_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(M, "PURGE_ROWS", 100)
+    fits, fit = [], M.Imputer._fit
+    monkeypatch.setattr(M.Imputer, "_fit", lambda self, rows: fits.append(1) or fit(self, rows))
+    for name in ("train_bars", "asset_details"):
+        spark.read.parquet(f"{sf_dir('sf0.01')}/{name}.parquet").coalesce(1).write.parquet(str(tmp_path / f"{name}.parquet"))
+    trials = M.tune_gbt(spark, str(tmp_path), rounds=2).collect()
+    assert len(fits) == 1
+    assert [(t.max_depth, t.step_size) for t in trials] == [(2, 0.05), (2, 0.1), (3, 0.05), (3, 0.1)]
+    assert sum(t.is_best for t in trials) == 1 and all(t.valid_rmse > 0 for t in trials)
