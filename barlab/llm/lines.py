@@ -5,17 +5,17 @@ All matches are found by an exact set-similarity join.  A line's words are put
 in order of rarity; two matching lines must then share one of their first few
 words, their sizes must be close, and enough words must follow the shared one.
 Nor may 128-bit sketches of their word sets differ in more bits than the sets can
-differ in words.  Pairs that pass these filters are verified on their texts, and the later line
-of every match goes.
+differ in words.  Lines that pass these filters are compared again by their words, and
+the later line of every match goes.
 
-Equal word sets are reduced to their first line beforehand.  In a large group
-of similar lines nearly all match the group's first ones, so lines are compared
-with the first lines of each shared word before any other pairs are formed.
+Equal word sets are reduced to their first line beforehand.  A line goes if it
+matches any earlier one, so all joins are semi joins: they stop at a line's first
+match and never list the pairs of a large group of similar lines.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -39,9 +39,6 @@ MOST_BROADCAST = 1_000_000
 NO_ID = -(1 << 63)
 # Words are joined in so many slices, one after the other.
 SLICES = 4
-# A word's postings are dealt into so many shares, each with a first line of its
-# own, so that no task gets all lines of a very frequent word.
-SHARES = 8
 
 
 def if_small(table: DataFrame, rows: int) -> DataFrame:
@@ -80,7 +77,10 @@ def line_sets(words: Words, ranks: np.ndarray, similarity: float) -> tuple[np.nd
     that describe the line."""
     new = (np.diff(words.line, prepend=-1) != 0) | (np.diff(words.text, prepend=-1) != 0)
     row = np.cumsum(new) - 1
-    order = np.lexsort((words.hashes, row * COUNTERS + ranks[(words.hashes % COUNTERS).astype(np.int64)]))
+    # Rarity first, then the rest of the hash: together they name a word.
+    rarity = ranks[(words.hashes % COUNTERS).astype(np.int64)].astype(np.uint64) * np.uint64((1 << 64) // COUNTERS)
+    order = np.argsort(rarity | (words.hashes // np.uint64(COUNTERS)))
+    order = order[np.argsort(row[order].astype(np.min_scalar_type(row[-1])), kind="stable")]
     hashes, row = words.hashes[order], row[order]
     distinct = np.ones(len(row), dtype=bool)
     distinct[1:] = (hashes[1:] != hashes[:-1]) | (row[1:] != row[:-1])
@@ -126,29 +126,22 @@ def numbered(first: DataFrame) -> DataFrame:
     return stored(first.repartitionByRange(*place).sortWithinPartitions(*place).withColumn("id", F.monotonically_increasing_id()))
 
 
-def verified(pairs: DataFrame, lines: DataFrame, documents: DataFrame, similarity: float) -> DataFrame:
-    """The ``later`` lines that match an ``earlier`` one by their texts."""
-    pairs = stored(pairs)
-    wanted = stored(pairs.select(F.explode(F.array("earlier", "later")).alias("id")).distinct().join(lines, "id").groupBy("doc", "content").agg(F.collect_list(F.struct("id", "line")).alias("lines")))
+def line_words(wanted: DataFrame, documents: DataFrame) -> DataFrame:
+    """``id`` and the different ``words`` of the ``wanted`` lines (``id``, ``doc``,
+    ``content``, ``line``), as 64-bit hashes."""
+    wanted = stored(wanted.groupBy("doc", "content").agg(F.collect_list(F.struct("id", "line")).alias("lines")))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for text, wanted in zip(batch["text"], batch["lines"]):
                 lines = text.split("\n")
-                rows += [(line["id"], lines[line["line"]]) for line in wanted]
-            yield pd.DataFrame(rows, columns=["id", "text"])
-
-    @F.pandas_udf("boolean")
-    def match(left: pd.Series, right: pd.Series) -> pd.Series:
-        sets = ((set(a.split()), set(b.split())) for a, b in zip(left, right))
-        return pd.Series([len(a & b) >= similarity * len(a | b) - 1e-9 for a, b in sets], dtype=bool)
+                rows += [(line["id"], list(set(lines[line["line"]].split()))) for line in wanted]
+            yield pd.DataFrame(rows, columns=["id", "words"])
 
     holders = with_key(documents).drop("row").join(if_small(wanted, wanted.agg(F.sum(F.size("lines"))).first()[0] or 0), ["doc", "content"])
-    texts = stored(holders.select("text", "lines").mapInPandas(cut, "id long, text string").dropDuplicates(["id"]))
-    free_shuffles(documents.sparkSession)
-    side = lambda name: texts.select(F.col("id").alias(name), F.col("text").alias(f"{name}_text"))
-    return stored(pairs.join(side("earlier"), "earlier").join(side("later"), "later").filter(match("earlier_text", "later_text")).select("later").distinct())
+    found = holders.select("text", "lines").mapInPandas(cut, "id long, words array<string>")
+    return stored(found.select("id", F.transform("words", lambda word: F.xxhash64(word)).alias("words")).dropDuplicates(["id"]))
 
 
 def may_match(a: str, b: str, similarity: float) -> Column:
@@ -162,14 +155,29 @@ def may_match(a: str, b: str, similarity: float) -> Column:
     return close & (left >= needed) & (differing <= size + other - 2 * needed)
 
 
-def in_slices(postings: DataFrame, pairs: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The ``pairs`` of lines with a common word, found for one slice of all
-    words after the other, so that only that slice's postings take up disk."""
-    found = []
+def earlier_match(a: str, b: str, similarity: float) -> Column:
+    """Whether ``a`` is an earlier line than ``b`` with a common word, and may match it."""
+    return (F.col(f"{a}.word") == F.col(f"{b}.word")) & (F.col(f"{a}.id") < F.col(f"{b}.id")) & may_match(a, b, similarity)
+
+
+def similar(a: str, b: str, similarity: float) -> Column:
+    """Whether the ``words`` of two lines match."""
+    common = F.size(F.array_intersect(f"{a}.words", f"{b}.words"))
+    return common >= similarity * (F.size(f"{a}.words") + F.size(f"{b}.words") - common) - 1e-9
+
+
+def possible_matches(postings: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
+    """The postings of lines that may match an earlier one, and those of the
+    earlier ones.  Found for one slice of all words after the other, so that
+    only that slice's postings take up disk."""
+    later, earlier = [], []
+    near = earlier_match("a", "b", similarity)
     for number in range(SLICES):
-        found.append(stored(pairs(postings.filter(F.pmod("word", F.lit(SLICES)) == number))))
+        part = postings.filter(F.pmod("word", F.lit(SLICES)) == number)
+        later.append(stored(part.alias("b").join(part.alias("a"), near, "left_semi")))
+        earlier.append(stored(part.alias("a").join(if_small(later[-1], later[-1].count()).alias("b"), near, "left_semi")))
         free_shuffles(postings.sparkSession)
-    return reduce(DataFrame.union, found).distinct()
+    return reduce(DataFrame.union, later), reduce(DataFrame.union, earlier)
 
 
 def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -181,25 +189,13 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> Data
     free_shuffles(documents.sparkSession)
     lines = first.select("id", "doc", "content", "line")
 
-    def with_heads(postings: DataFrame) -> DataFrame:
-        dealt = postings.withColumn("share", F.pmod("id", F.lit(SHARES))).repartition("word", "share")
-        heads = dealt.groupBy("word", "share").agg(F.min(F.struct("id", "size", "left", "right", "at")).alias("head"))
-        near = dealt.alias("p").join(heads, ["word", "share"]).filter((F.col("p.id") > F.col("head.id")) & may_match("p", "head", similarity))
-        return near.select(F.col("head.id").alias("earlier"), F.col("p.id").alias("later")).distinct()
-
-    def with_others(postings: DataFrame) -> DataFrame:
-        near = (F.col("a.word") == F.col("b.word")) & (F.col("a.id") < F.col("b.until")) & may_match("a", "b", similarity)
-        return postings.alias("a").join(postings.alias("b"), near).select(F.col("a.id").alias("earlier"), F.col("b.id").alias("later")).distinct()
-
-    posted = F.posexplode("prefix").alias("at", "word")
-    matched = verified(in_slices(first.select("id", "size", "left", "right", posted), with_heads), lines, documents, similarity)
-
-    # Lines are still compared with those numbered below ``until``.
-    is_open = F.when(F.col("later").isNull(), F.col("id")).otherwise(-1)
-    rest = stored(first.join(matched, first["id"] == matched["later"], "left").select("id", "size", "left", "right", is_open.alias("until"), "prefix"))
-    matched = matched.union(verified(in_slices(rest.select("id", "size", "left", "right", "until", posted), with_others), lines, documents, similarity))
+    # Columns in stored order, so that both sides of a join share one shuffle.
+    later, earlier = possible_matches(first.select("size", "left", "right", "id", F.posexplode("prefix").alias("at", "word")), similarity)
+    words = line_words(later.union(earlier).select("id").distinct().join(lines, "id"), documents)
+    matches = earlier_match("a", "b", similarity) & similar("a", "b", similarity)
+    matched = later.join(words, "id").alias("b").join(earlier.join(words, "id").alias("a"), matches, "left_semi").select("id").distinct()
 
-    kept = lines.join(matched, lines["id"] == matched["later"], "left_anti").select("doc", "content", "line")
+    kept = lines.join(stored(matched), "id", "left_anti").select("doc", "content", "line")
     return sets.select("doc", "content", "line").join(kept, ["doc", "content", "line"], "left_anti")
 
 

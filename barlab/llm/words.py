@@ -57,16 +57,21 @@ def cut(texts: Iterable[str | None]) -> Iterator[tuple[int, int, bytes]]:
             line, start = line + part.count(b"\n") + 1, end + 1
 
 
-def hashed(parts: list[tuple[int, int, bytes]]) -> Words:
-    """A word's hash is a polynomial of its bytes, scrambled."""
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first powers of ``FACTOR`` and of its inverse."""
+    return tuple(np.cumprod(np.full(size, base, dtype=np.uint64)) for base in (FACTOR, INVERSE))
+
+
+def hashed(parts: list[tuple[int, int, bytes]], up: np.ndarray, down: np.ndarray) -> Words:
+    """A word's hash is a polynomial of its bytes, scrambled.  ``up`` and ``down``
+    are ``powers``, at least one for each byte and line break."""
     numbers, lines, bodies = zip(*parts)
     body = np.frombuffer(b"\n".join(bodies) + b"\n", dtype=np.uint8)
     inside = ~IS_SPACE[body]
     starts = np.flatnonzero(inside & ~np.concatenate(([False], inside[:-1])))
     if not len(starts):
         return Words(np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64))
-    power = lambda base: np.cumprod(np.full(len(body), base, dtype=np.uint64))
-    hashes = mixed(np.add.reduceat(BYTE_VALUES[body] * power(FACTOR), starts) * power(INVERSE)[starts])
+    hashes = mixed(np.add.reduceat(BYTE_VALUES[body] * up[: len(body)], starts) * down[starts])
     breaks, begins = np.flatnonzero(body == 10), np.cumsum([0] + [len(b) + 1 for b in bodies[:-1]])
     part = np.searchsorted(begins, starts, side="right") - 1
     first = np.array(lines) - np.searchsorted(breaks, begins)
@@ -75,12 +80,13 @@ def hashed(parts: list[tuple[int, int, bytes]]) -> Words:
 
 def hashed_words(texts: Iterable[str | None]) -> Iterator[Words]:
     """All words in order, a piece at a time.  No line is in two pieces."""
-    parts, size = [], 0
+    parts, size, known = [], 0, powers(0)
     for part in cut(texts):
         parts.append(part)
-        size += len(part[2])
+        size += len(part[2]) + 1
         if size >= PIECE_BYTES:
-            yield hashed(parts)
+            known = known if size <= len(known[0]) else powers(size)
+            yield hashed(parts, *known)
             parts, size = [], 0
     if parts:
-        yield hashed(parts)
+        yield hashed(parts, *(known if size <= len(known[0]) else powers(size)))

@@ -127,6 +127,17 @@ def test_repeated_lines_match_brute_force(spark):
     assert {r.doc_id: (r.removed, r.rest) for r in got} == want
 
 
+def test_similar_lines_are_not_listed_in_pairs(spark):
+    """Each of 300 made-up lines matches those around it, but not the first ones."""
+    texts = [" ".join(f"w{n}" for n in range(k // 10, k // 10 + 20)) + f" own{k}" for k in range(300)]
+    docs = documents(spark, texts)
+    first = lines.word_sets(docs, 0.8).withColumn("id", F.col("doc"))
+    postings = first.select("size", "left", "right", "id", F.posexplode("prefix").alias("at", "word"))
+    later, earlier = lines.possible_matches(postings, 0.8)
+    assert max(later.count(), earlier.count()) <= postings.count()
+    assert {(r.doc, r.line) for r in lines.repeated_lines(docs).collect()} == {(r.doc_id, 0) for r in docs.collect()} - {(docs.agg(F.min("doc_id")).first()[0], 0)}
+
+
 def test_backoff_scores_match_brute_force(spark):
     texts = sentences(12, 2) + sentences(4, 2) + ["", None, "never seen"]
     rows = [(i, t) for i, t in enumerate(texts)]
